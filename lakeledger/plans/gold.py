@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators import enrich, gold_reports
-from lakeledger.plans.silver import silver_frame, silver_frames
+from lakeledger.plans.silver import (
+    ACCOUNT_SILVER_SQL,
+    CUSTOMER_SILVER_SQL,
+    TRANSACTION_SILVER_SQL,
+    silver_frame,
+    silver_frames,
+)
 from lakeledger.schemas import GOLD
 from lakeledger.session import run_dir
 from lakeledger.sources.parquet import read_partitioned, write_partitioned
@@ -116,3 +122,91 @@ def monthly_gold_volume(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows and amounts per event month, direction and status."""
     txn, account, customer = silver_frames(spark, root)
     return gold_reports.monthly_volume(txn, account, customer)
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables, written join by join as
+# the definition reads; tests compare the jobs above with it.
+SILVER_CTES = f"""
+WITH t AS ({TRANSACTION_SILVER_SQL}), a AS ({ACCOUNT_SILVER_SQL}), c AS ({CUSTOMER_SILVER_SQL})
+"""
+
+_STEP1 = """SELECT t.*, sa.u_id AS sender_u_id, sa.account_status AS sender_account_status,
+       sa.created_date AS sender_account_created_date
+FROM t LEFT JOIN a sa ON t.sender_account_id = sa.account_id"""
+_STEP2 = f"""SELECT s1.*, sc.first_name AS sender_first_name, sc.middle_name AS sender_middle_name,
+       sc.last_name AS sender_last_name, sc.email AS sender_email, sc.number AS sender_phone
+FROM ({_STEP1}) s1 LEFT JOIN c sc ON s1.sender_u_id = sc.u_id"""
+_STEP3 = f"""SELECT s2.*, ra.u_id AS receiver_u_id, ra.account_status AS receiver_account_status,
+       ra.created_date AS receiver_account_created_date
+FROM ({_STEP2}) s2 LEFT JOIN a ra ON s2.receiver_account_id = ra.account_id"""
+_STEP4 = f"""SELECT s3.*, rc.first_name AS receiver_first_name, rc.middle_name AS receiver_middle_name,
+       rc.last_name AS receiver_last_name, rc.email AS receiver_email, rc.number AS receiver_phone
+FROM ({_STEP3}) s3 LEFT JOIN c rc ON s3.receiver_u_id = rc.u_id"""
+
+JOIN_SENDER_ACCOUNT_SQL = SILVER_CTES + _STEP1
+JOIN_SENDER_CUSTOMER_SQL = SILVER_CTES + _STEP2
+JOIN_RECEIVER_ACCOUNT_SQL = SILVER_CTES + _STEP3
+JOIN_RECEIVER_CUSTOMER_SQL = SILVER_CTES + _STEP4
+
+_GOLD_COLUMNS_SQL = """transaction_id, transaction_type, status, direction,
+       sender_account_id, sender_u_id, sender_first_name, sender_middle_name, sender_last_name,
+       sender_email, sender_phone, receiver_account_id, receiver_u_id, receiver_first_name,
+       receiver_middle_name, receiver_last_name, receiver_email, receiver_phone,
+       sender_amount, receiver_amount, request_time, complete_time"""
+
+GOLD_COLUMN_PROJECTION_SQL = SILVER_CTES + f"SELECT {_GOLD_COLUMNS_SQL} FROM ({_STEP4})"
+
+_GOLD = f"""SELECT {_GOLD_COLUMNS_SQL}, CAST(year(request_time) AS VARCHAR) AS year,
+       CAST(month(request_time) AS VARCHAR) AS month
+FROM ({_STEP4})"""
+
+TRANSACTIONS_WITH_CUSTOMERS_SQL = SILVER_CTES + _GOLD
+
+PARTY_ROLE_PROJECTION_SQL = f"""
+SELECT u_id AS receiver_u_id, first_name AS receiver_first_name, middle_name AS receiver_middle_name,
+       last_name AS receiver_last_name, email AS receiver_email, number AS receiver_phone
+FROM ({CUSTOMER_SILVER_SQL})
+"""
+
+STAGE_COUNTS_SQL = SILVER_CTES + f"""
+SELECT 'transactions' AS stage, count(*) AS row_count FROM t
+UNION ALL SELECT 'accounts', count(*) FROM a
+UNION ALL SELECT 'customers', count(*) FROM c
+UNION ALL SELECT 'after_sender_account', count(*) FROM ({_STEP1})
+UNION ALL SELECT 'after_sender_customer', count(*) FROM ({_STEP2})
+UNION ALL SELECT 'after_receiver_account', count(*) FROM ({_STEP3})
+UNION ALL SELECT 'after_receiver_customer', count(*) FROM ({_STEP4})
+"""
+
+ORPHAN_REFERENCE_REPORT_SQL = SILVER_CTES + f"""
+, g AS (
+  SELECT s3.*, rc.u_id AS rc_u_id FROM (
+    SELECT s2.*, ra.account_id AS ra_id, ra.u_id AS receiver_u_id FROM (
+      SELECT s1.*, sc.u_id AS sc_u_id FROM (
+        SELECT t.*, sa.account_id AS sa_id, sa.u_id AS sender_u_id
+        FROM t LEFT JOIN a sa ON t.sender_account_id = sa.account_id) s1
+      LEFT JOIN c sc ON s1.sender_u_id = sc.u_id) s2
+    LEFT JOIN a ra ON s2.receiver_account_id = ra.account_id) s3
+  LEFT JOIN c rc ON s3.receiver_u_id = rc.u_id)
+SELECT 'sender_account_not_found' AS measure, count(*) FILTER (WHERE sa_id IS NULL) AS row_count FROM g
+UNION ALL SELECT 'sender_customer_not_found', count(*) FILTER (WHERE sa_id IS NOT NULL AND sc_u_id IS NULL) FROM g
+UNION ALL SELECT 'receiver_account_not_found', count(*) FILTER (WHERE ra_id IS NULL) FROM g
+UNION ALL SELECT 'receiver_customer_not_found', count(*) FILTER (WHERE ra_id IS NOT NULL AND rc_u_id IS NULL) FROM g
+"""
+
+JOIN_FANOUT_REPORT_SQL = SILVER_CTES + """
+, rep AS (SELECT account_id, count(*) AS account_rows FROM a GROUP BY 1 HAVING count(*) >= 2)
+SELECT 'sender' AS side, rep.account_id, account_rows, count(*) AS leg_rows,
+       count(*) * (account_rows - 1) AS extra_gold_rows
+FROM t JOIN rep ON t.sender_account_id = rep.account_id GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'receiver', rep.account_id, account_rows, count(*), count(*) * (account_rows - 1)
+FROM t JOIN rep ON t.receiver_account_id = rep.account_id GROUP BY 1, 2, 3
+"""
+
+MONTHLY_GOLD_VOLUME_SQL = SILVER_CTES + f"""
+SELECT year, month, direction, status, count(*) AS gold_rows, sum(sender_amount) AS amount_sum
+FROM ({_GOLD}) GROUP BY ALL
+"""
+
+PREVIEW_SQL = SILVER_CTES + f"SELECT * FROM ({_GOLD}) ORDER BY transaction_id LIMIT 20"
