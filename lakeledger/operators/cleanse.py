@@ -45,12 +45,15 @@ def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(all_present(cols))
 
 
-def _silver_columns(table: str) -> list[str]:
-    return [f.name for f in SILVER[table].fields]
+def _silver_columns(table: str, keep: Sequence[str] = ()) -> list[str]:
+    return [f.name for f in SILVER[table].fields] + list(keep)
 
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
-    """Silver customers: require u_id, email and dob; normalize email and gender; parse dob."""
+def clean_customers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver customers: require u_id, email and dob; normalize email and gender; parse dob.
+
+    ``keep`` names further bronze columns to carry (such as ``delivery_file``).
+    """
     kept = require_not_null(bronze, REQUIRED["customer"])
     return kept.withColumns(
         {
@@ -58,10 +61,10 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
             "gender": normalize_text("gender"),
             "dob": parse_date("dob"),
         }
-    ).select(*_silver_columns("customer"))
+    ).select(*_silver_columns("customer", keep))
 
 
-def clean_accounts(bronze: DataFrame) -> DataFrame:
+def clean_accounts(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver accounts: require account_id and u_id (not a_id); normalize status; parse created_date."""
     kept = require_not_null(bronze, REQUIRED["account"])
     return kept.withColumns(
@@ -69,10 +72,10 @@ def clean_accounts(bronze: DataFrame) -> DataFrame:
             "account_status": normalize_text("account_status"),
             "created_date": parse_date("created_date"),
         }
-    ).select(*_silver_columns("account"))
+    ).select(*_silver_columns("account", keep))
 
 
-def clean_transactions(bronze: DataFrame) -> DataFrame:
+def clean_transactions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver ledger legs: require all 15 record columns; normalize status; parse both times.
 
     ``status`` arrives as text or as a JSON boolean read as text, so the
@@ -86,7 +89,7 @@ def clean_transactions(bronze: DataFrame) -> DataFrame:
             "request_time": parse_timestamp("request_time"),
             "complete_time": parse_timestamp("complete_time"),
         }
-    ).select(*_silver_columns("transaction"))
+    ).select(*_silver_columns("transaction", keep))
 
 
 CLEANERS = {
