@@ -55,6 +55,11 @@ TRANSACTION_RECORD = _struct(
     "direction string"
 )
 
+# Transaction records as generated and delivered: the outcome is a JSON boolean.
+DELIVERED_TRANSACTION = StructType(
+    [StructField("status", BooleanType(), True) if f.name == "status" else f for f in TRANSACTION_RECORD.fields]
+)
+
 RECORDS = {
     "customer": CUSTOMER_RECORD,
     "account": ACCOUNT_RECORD,
