@@ -122,25 +122,34 @@ def party_dimension(account: DataFrame, customer: DataFrame) -> DataFrame:
 
 
 def attach_party(legs: DataFrame, party: DataFrame, role: str) -> DataFrame:
-    """Left-join legs to the party table on ``<role>_account_id``, adding the role's identity."""
+    """Left-join legs to the party table on ``<role>_account_id``, adding the role's identity.
+
+    The party table is joined under its own column names and renamed after
+    the join, so the sender and receiver joins read one identical plan and
+    Spark computes and shuffles the party table once (a reused exchange).
+    """
     _check_role(role)
     key = f"{role}_account_id"
-    dim = party.select(
-        F.col("account_id").alias(key),
-        F.col("u_id").alias(f"{role}_u_id"),
-        *[F.col(v).alias(f"{role}_{v}") for v in CUSTOMER_ROLE_COLUMNS.values()],
+    p = party.alias(role)
+    joined = legs.join(p, legs[key] == F.col(f"{role}.account_id"), "left")
+    return joined.select(
+        *[legs[c] for c in legs.columns],
+        F.col(f"{role}.u_id").alias(f"{role}_u_id"),
+        *[F.col(f"{role}.{v}").alias(f"{role}_{v}") for v in CUSTOMER_ROLE_COLUMNS.values()],
     )
-    return legs.join(dim, on=key, how="left")
+
+
+LEG_COLUMNS = (
+    "transaction_id", "transaction_type", "status", "direction",
+    "sender_account_id", "receiver_account_id",
+    "sender_amount", "receiver_amount", "request_time", "complete_time",
+)
 
 
 def build_gold(txn: DataFrame, account: DataFrame, customer: DataFrame) -> DataFrame:
     """Gold: every silver leg with sender and receiver identity and its event year and month."""
     party = party_dimension(account, customer)
-    legs = txn.select(
-        "transaction_id", "transaction_type", "status", "direction",
-        "sender_account_id", "receiver_account_id",
-        "sender_amount", "receiver_amount", "request_time", "complete_time",
-    )
+    legs = txn.select(*LEG_COLUMNS)
     both = attach_party(attach_party(legs, party, "sender"), party, "receiver")
     return with_year_month(select_gold(both))
 
