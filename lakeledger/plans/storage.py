@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.plans.silver import bronze_frame, silver_frame
 from lakeledger.schemas import SILVER, bronze
-from lakeledger.session import run_dir
+from lakeledger.session import run_dir, shared_dir
 from lakeledger.sources.catalog import read_table, register_table
 from lakeledger.sources.jsonl import read_jsonl, write_jsonl
 from lakeledger.sources.parquet import read_partitioned, write_partitioned
@@ -29,7 +29,10 @@ def bronze_table_scan(spark: SparkSession, root: str) -> DataFrame:
     layout = bronze("transaction")
     location = f"{run_dir(spark, 'bronze_transaction')}/transaction"
     write_partitioned(bronze_frame(spark, root, "transaction").select(*layout.fieldNames()), location)
-    register_table(spark, "bronze", "transaction", layout, location)
+    register_table(
+        spark, "bronze", "transaction", layout, location,
+        database_location=f"{shared_dir(spark)}/lakeledger/warehouse/bronze.db",
+    )
     return read_table(spark, "bronze", "transaction")
 
 
