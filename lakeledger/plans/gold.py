@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from lakeledger.operators import enrich, gold_reports
 from lakeledger.plans.silver import (
@@ -34,22 +33,15 @@ def write_gold(
 
     Gold is partitioned by the *event* month, and one delivery can hold events
     of any month, so gold is always rebuilt whole; ``overwrite`` makes a rerun
-    give the same rows. The narrow leg and dimension projections are persisted
-    (memory, spilling to disk) for the two passes, gold and the stage counts,
-    so the inputs are scanned and cleaned once. Returns gold and the stage
-    counts, both read back.
+    give the same rows. The stage counts are a second, narrow pass: it reads
+    only the two account-id columns of the legs and the dimension keys, which
+    costs less than caching the legs between the passes. Returns gold and the
+    stage counts, both read back.
     """
-    legs = txn.select(*enrich.LEG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    dims = [
-        account.select("account_id", "u_id").persist(StorageLevel.MEMORY_AND_DISK),
-        customer.select("u_id", *enrich.CUSTOMER_ROLE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK),
-    ]
-    try:
-        write_partitioned(enrich.build_gold(legs, *dims), f"{path}/gold")
-        enrich.stage_counts(legs, *dims).coalesce(1).write.mode("overwrite").parquet(f"{path}/stage_counts")
-    finally:
-        for df in (legs, *dims):
-            df.unpersist()
+    write_partitioned(enrich.build_gold(txn, account, customer), f"{path}/gold")
+    enrich.stage_counts(txn, account, customer).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/stage_counts"
+    )
     counts = spark.read.parquet(f"{path}/stage_counts")
     for row in counts.collect():
         log.info("stage %s: %d rows", row.stage, row.row_count)
