@@ -33,10 +33,10 @@ def write_gold(
 
     Gold is partitioned by the *event* month, and one delivery can hold events
     of any month, so gold is always rebuilt whole; ``overwrite`` makes a rerun
-    give the same rows. The stage counts are a second, narrow pass: it reads
-    only the two account-id columns of the legs and the dimension keys, which
-    costs less than caching the legs between the passes. Returns gold and the
-    stage counts, both read back.
+    give the same rows. The stage counts are a second, narrow pass: after the
+    null filter it carries only the two account ids of each leg and the
+    dimension keys; re-reading the pruned columns costs less than caching the
+    legs between the passes. Returns gold and the stage counts, both read back.
     """
     write_partitioned(enrich.build_gold(txn, account, customer), f"{path}/gold")
     enrich.stage_counts(txn, account, customer).coalesce(1).write.mode("overwrite").parquet(
