@@ -84,8 +84,12 @@ def connected_components(
     ).checkpoint()
     for round_no in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current)).checkpoint()
-        old, new = _canonical(current), _canonical(nxt)
-        changed = old.subtract(new).limit(1).count() + new.subtract(old).limit(1).count()
+        old = _canonical(current).withColumn("__old", F.lit(True))
+        new = _canonical(nxt).withColumn("__new", F.lit(True))
+        diff = old.join(new, on=["a", "b"], how="full_outer").filter(
+            F.col("__old").isNull() | F.col("__new").isNull()
+        )
+        changed = diff.limit(1).count()
         current = nxt
         log.info("components round %d: %s", round_no, "changed" if changed else "stable")
         if not changed:
