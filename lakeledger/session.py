@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -28,16 +29,25 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
     local = tempfile.mkdtemp(prefix="lakeledger-")
-    spark.conf.set(CHECKPOINT_CONF, local)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, local)
+    except Exception:
+        # Some deployments refuse core settings at runtime; the checkpoint directory below suffices.
+        pass
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def _is_local_path(path: str) -> bool:
+    scheme = urlparse(path).scheme
+    return scheme in ("", "file")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/lakeledger/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    if _is_local_path(path):
+        os.makedirs(urlparse(path).path if path.startswith("file:") else path, exist_ok=True)
     return path
 
 
