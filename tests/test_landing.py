@@ -103,3 +103,37 @@ def test_parse_records_keeps_corrupt_lines(spark):
     assert rows[1].corrupt_line is None
     assert rows[2].sender_account_id is None and rows[2].corrupt_line.startswith('{"sender_account_id"')
     assert rows[4].description == "café"
+
+
+def test_ingest_from_raw_files_numbers_lines_exactly(spark, scratch_dir):
+    import os
+
+    # Made-up delivery files: a large one that Spark splits, one with CRLF, a blank and a truncated line.
+    root = f"{scratch_dir}/landing"
+    os.makedirs(f"{root}/in/late batch")
+    big = "".join(f'{{"n": {i}, "pad": "{"x" * (i % 41)}"}}\n' for i in range(3000))
+    with open(f"{root}/in/transaction_01072025.json", "w") as f:
+        f.write(big)
+    with open(f"{root}/in/late batch/customer_01072025.json", "w", newline="") as f:
+        f.write('{"a": 1}\r\n\n{"b": "Việt"}\n{"trunc')
+    with open(f"{root}/in/readme.txt", "w") as f:
+        f.write("not a delivery\n")
+    events = spark.createDataFrame(
+        [
+            (1, "2025-07-01 01:00:00", "in/transaction_01072025.json", len(big)),
+            (2, "2025-07-01 02:00:00", "in/late+batch/customer_01072025.json", 30),
+            (3, "2025-07-01 03:00:00", "in/readme.txt", 15),
+        ],
+        "event_id long, t string, object_key string, object_size long",
+    ).withColumn("event_time", F.to_timestamp_ntz("t"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        landed, report = landing.ingest_landing_folder(spark, events, root, f"{scratch_dir}/bronze")
+        got = {(r.table_name, r.line_no): r.line for r in landed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("transaction", i + 1): line for i, line in enumerate(big.split("\n")[:-1])}
+    expected.update({("customer", 1): '{"a": 1}\r', ("customer", 2): "", ("customer", 3): '{"b": "Việt"}',
+                     ("customer", 4): '{"trunc'})
+    assert got == expected
+    assert {r.event_id: r.outcome for r in report.collect()} == {1: "written", 2: "written"}
