@@ -44,7 +44,27 @@ def _first_delivery(key, batches, state):
     rows = pd.concat(list(batches), ignore_index=True)
     order = rows[DELIVERY_DATE].fillna(2**31 - 1)
     state.update((True,))
-    yield rows.loc[[order.idxmin()]].drop(columns=[DELIVERY_DATE])
+    yield rows.loc[[order.idxmin()]].drop(columns=[DELIVERY_DATE, "__delivered"], errors="ignore")
+
+
+def _first_delivery_within(horizon_ms: int):
+    """Like ``_first_delivery``, but forget an id ``horizon_ms`` after the delivery that wrote it."""
+
+    def pick(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        order = rows[DELIVERY_DATE].fillna(2**31 - 1)
+        first = rows.loc[[order.idxmin()]]
+        delivered = pd.Timestamp(first["__delivered"].iloc[0])
+        state.update((True,))
+        state.setTimeoutTimestamp(int(delivered.value // 1_000_000) + horizon_ms)
+        yield first.drop(columns=[DELIVERY_DATE, "__delivered"])
+
+    return pick
 
 
 def stream_dedup_legs(
@@ -53,23 +73,37 @@ def stream_dedup_legs(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = 100,
+    horizon_days: int | None = None,
+    lateness: str = "7 days",
 ) -> DataFrame:
     """Append each transaction id once, from the earliest delivery that carries it.
 
     Delivery files are read oldest first, so a later batch never holds an
     earlier delivery. Within a batch the rows of each id are grouped and the
     earliest delivery's row is kept; the id is then remembered in keyed state,
-    so re-sends in later batches are dropped. The state holds one flag per
-    id, kept in the checkpoint (use the RocksDB state store provider for large
-    id counts); the file sink commits each batch once, so a restart writes no
-    id twice.
+    so re-sends in later batches are dropped. The file sink commits each batch
+    once, so a restart writes no id twice.
+
+    By default the state keeps one flag per id for ever, which is exact (use
+    the RocksDB state store provider for large id counts). With
+    ``horizon_days`` an id is forgotten that many days of delivery time after
+    it was written, bounding the state by the ids of the horizon: a re-send
+    later than that would be written again. A watermark on the delivery date
+    then drives the expiry, and deliveries arriving more than ``lateness``
+    behind the newest one are treated as late by Spark.
     """
     legs = silver_legs_stream(spark, source, max_files_per_trigger).withColumn(DELIVERY_DATE, delivery_date())
     legs = legs.drop("delivery_file")
     out_schema = SILVER["transaction"]
-    unique = legs.groupBy("transaction_id").applyInPandasWithState(
-        _first_delivery, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    grouped = legs
+    if horizon_days:
+        grouped = legs.withColumn(
+            "__delivered", F.to_timestamp(F.col(DELIVERY_DATE).cast("string"), "yyyyMMdd")
+        ).withWatermark("__delivered", lateness)
+        fn, timeout = _first_delivery_within(horizon_days * 86_400_000), GroupStateTimeout.EventTimeTimeout
+    else:
+        fn, timeout = _first_delivery, GroupStateTimeout.NoTimeout
+    unique = grouped.groupBy("transaction_id").applyInPandasWithState(fn, out_schema, "seen boolean", "append", timeout)
     writer = unique.writeStream.format("parquet").outputMode("append").partitionBy(*PARTITION_COLUMNS).option("path", out)
     run_to_end(writer, checkpoint)
     return read_partitioned(spark, out, out_schema)
