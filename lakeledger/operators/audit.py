@@ -101,8 +101,8 @@ def audit_table(
 
     ``parents`` maps referenced table names to their DataFrames. One row per
     applicable (rule, column), zeros included. Null counts for all keys come
-    from one aggregate pass; each duplicate check is a grouped count and each
-    reference check a left anti-join.
+    from one aggregate pass, duplicate counts for all keys from one grouped
+    pass over (key, value) pairs, and each reference check is a left anti-join.
     """
     present = set(table.columns)
     parts = []
@@ -122,15 +122,27 @@ def audit_table(
                 F.col("violations").cast("long"),
             )
         )
-    for k in keys:
-        dup = (
-            table.filter(F.col(k).isNotNull())
-            .groupBy(k)
+    if keys:
+        # All keys in one pass: each row contributes one (key column, value) pair per key.
+        pairs = table.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).cast("string").alias("value")) for k in keys])
+            ).alias("kv")
+        ).select("kv.*").filter(F.col("value").isNotNull())
+        repeated = (
+            pairs.groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= 2)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+            .groupBy("column_name")
+            .agg(F.sum("n").alias("violations"))
+        )
+        every_key = spark.createDataFrame([(k,) for k in keys], "column_name string")
+        parts.append(
+            every_key.join(repeated, on="column_name", how="left").select(
+                F.lit(doc.name).alias("doc_name"), F.lit("duplicate_key").alias("rule"), "column_name",
+                F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
+            )
         )
-        parts.append(_rule(doc.name, "duplicate_key", k, dup))
     for c in doc.columns:
         if not (c.ref_table and c.ref_column) or c.name not in present:
             continue
