@@ -23,12 +23,11 @@ FAILED = ("false", "0")
 SUCCEEDED = ("true", "1")
 
 
-def labelled_legs(legs: DataFrame) -> DataFrame:
-    """Legs with a known outcome, their features and ``label`` (1.0 for a failure)."""
-    known = legs.filter(F.col("status").isin(*FAILED, *SUCCEEDED))
-    return known.select(
+def leg_features(legs: DataFrame) -> DataFrame:
+    """Every leg with its features and ``label``: 1.0 for a failure, 0.0 for a success, null when unknown."""
+    return legs.select(
         "transaction_id",
-        F.when(F.col("status").isin(*FAILED), 1.0).otherwise(0.0).alias("label"),
+        F.when(F.col("status").isin(*FAILED), 1.0).when(F.col("status").isin(*SUCCEEDED), 0.0).alias("label"),
         F.log1p(F.greatest(F.col("sender_amount"), F.lit(0)).cast("double")).alias("log_amount"),
         F.coalesce(F.col("transaction_type"), F.lit("?")).alias("transaction_type"),
         F.coalesce(F.col("sender_bank_id"), F.lit("?")).alias("sender_bank_id"),
@@ -38,10 +37,20 @@ def labelled_legs(legs: DataFrame) -> DataFrame:
     )
 
 
+def labelled_legs(legs: DataFrame) -> DataFrame:
+    """Legs with a known outcome, with their features and ``label``."""
+    return leg_features(legs).filter(F.col("label").isNotNull())
+
+
+def is_held_out(percent: int = 20):
+    """True for the legs kept out of training: a fixed share chosen by a hash of ``transaction_id``."""
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(100)) < percent
+
+
 def held_out(df: DataFrame, percent: int = 20) -> tuple[DataFrame, DataFrame]:
     """Split by a hash of ``transaction_id``: (training, held-out)."""
-    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(100))
-    return df.filter(bucket >= percent), df.filter(bucket < percent)
+    flag = is_held_out(percent)
+    return df.filter(~flag), df.filter(flag)
 
 
 def fit_failure_model(train: DataFrame) -> PipelineModel:
@@ -65,11 +74,13 @@ def fit_failure_model(train: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``transaction_id``, ``failed``, ``failure_probability`` and ``predicted_failure`` per leg."""
+    """``transaction_id``, ``failed`` (null when unknown), ``failure_probability`` and ``predicted_failure``."""
     scored = model.transform(df)
+    extra = [c for c in ("held_out",) if c in df.columns]
     return scored.select(
         "transaction_id",
         (F.col("label") == 1.0).alias("failed"),
+        *extra,
         vector_to_array("probability")[1].alias("failure_probability"),
         (F.col("prediction") == 1.0).alias("predicted_failure"),
     )
@@ -78,4 +89,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> float:
     """Held-out area under the ROC curve of ``failure_probability``."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", labelCol="label")
-    return ev.evaluate(scored.select(F.col("failed").cast("double").alias("label"), "failure_probability"))
+    known = scored.filter(F.col("failed").isNotNull())
+    if "held_out" in scored.columns:
+        known = known.filter(F.col("held_out"))
+    return ev.evaluate(known.select(F.col("failed").cast("double").alias("label"), "failure_probability"))

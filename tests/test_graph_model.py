@@ -88,7 +88,11 @@ def test_failure_model_learns_a_planted_rule(spark):
     assert model.area_under_roc(scored) > 0.85
 
 
-def test_failed_transfer_model_scores_held_out_legs(spark, small_dir):
+def test_failed_transfer_model_scores_every_leg(spark, small_dir):
     scored = reports.failed_transfer_model(spark, small_dir)
     rows = scored.collect()
-    assert rows and all(0.0 <= r.failure_probability <= 1.0 for r in rows)
+    legs = duck(small_dir).sql(f"SELECT count(*) FROM ({TRANSACTION_SILVER_SQL})").fetchall()[0][0]
+    assert len(rows) == legs
+    assert all(0.0 <= r.failure_probability <= 1.0 for r in rows)
+    assert 0.1 < sum(r.held_out for r in rows) / len(rows) < 0.3
+    assert 0.0 <= model.area_under_roc(scored) <= 1.0
