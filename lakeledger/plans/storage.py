@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.plans.silver import bronze_frame, silver_frame
+from lakeledger.plans.silver import CUSTOMER_SILVER_SQL, TRANSACTION_SILVER_SQL, bronze_frame, silver_frame
 from lakeledger.schemas import SILVER, bronze
 from lakeledger.session import run_dir, shared_dir
 from lakeledger.sources.catalog import read_table, register_table
@@ -53,3 +53,14 @@ def partitioned_parquet_write(spark: SparkSession, root: str) -> DataFrame:
     """Silver legs written as partitioned Parquet, balanced per month, and read back."""
     path = f"{run_dir(spark, 'transaction_parquet')}/transaction"
     return write_silver_legs(spark, silver_frame(spark, root, "transaction"), path)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables.
+BRONZE_TABLE_SCAN_SQL = """
+SELECT sender_bank_id, sender_account_id, receiver_bank_id, receiver_account_id, sender_currency,
+       receiver_currency, sender_amount, receiver_amount, request_time, complete_time, description, status,
+       transaction_type, transaction_id, direction, year, month
+FROM transaction_bronze
+"""
+JSONL_EXPORT_SQL = CUSTOMER_SILVER_SQL
+PARTITIONED_PARQUET_WRITE_SQL = TRANSACTION_SILVER_SQL

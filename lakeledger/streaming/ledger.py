@@ -174,3 +174,17 @@ def stream_gold_enrichment(
     writer = gold.writeStream.format("parquet").outputMode("append").partitionBy(*PARTITION_COLUMNS).option("path", out)
     run_to_end(writer, checkpoint)
     return read_partitioned(spark, out, GOLD)
+
+
+# Reference SQL (DuckDB dialect) for the final hourly table over the bronze legs.
+def _hourly_sql() -> str:
+    from lakeledger.plans.silver import TRANSACTION_SILVER_SQL
+
+    return f"""
+SELECT date_trunc('hour', request_time) AS window_start, direction, count(*) AS legs,
+       sum(sender_amount)::BIGINT AS amount_sum
+FROM ({TRANSACTION_SILVER_SQL}) WHERE request_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+HOURLY_VOLUME_SQL = _hourly_sql()

@@ -7,24 +7,16 @@ import json
 
 import pytest
 
-from lakeledger.plans import silver, storage
+from lakeledger.plans import storage
 from lakeledger.plans.silver import silver_frame
 from tests.oracle import assert_matches_sql, rows_of
 
-BRONZE_SCAN_SQL = """
-SELECT sender_bank_id, sender_account_id, receiver_bank_id, receiver_account_id, sender_currency,
-       receiver_currency, sender_amount, receiver_amount, request_time, complete_time, description, status,
-       transaction_type, transaction_id, direction, year, month
-FROM transaction_bronze
-"""
-
-
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_bronze_table_scan(spark, request, which):
     table_dir = request.getfixturevalue(which)
     df = storage.bronze_table_scan(spark, table_dir)
     assert dict(df.dtypes)["year"] == "string" and dict(df.dtypes)["month"] == "string"
-    assert_matches_sql(df, table_dir, BRONZE_SCAN_SQL)
+    assert_matches_sql(df, table_dir, storage.BRONZE_TABLE_SCAN_SQL)
     parts = spark.sql("SHOW PARTITIONS bronze.transaction").collect()
     assert len(parts) > 0
 
@@ -33,7 +25,7 @@ def test_bronze_table_scan(spark, request, which):
 def test_jsonl_export_round_trip(spark, request, which):
     table_dir = request.getfixturevalue(which)
     back = storage.jsonl_export(spark, table_dir)
-    assert_matches_sql(back, table_dir, silver.CUSTOMER_SILVER_SQL)
+    assert_matches_sql(back, table_dir, storage.JSONL_EXPORT_SQL)
 
 
 def test_jsonl_writes_explicit_nulls_and_raw_utf8(spark, scratch_dir):
