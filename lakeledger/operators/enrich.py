@@ -20,7 +20,7 @@ across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.text import event_partitions
@@ -243,3 +243,68 @@ def stage_counts(txn: DataFrame, account: DataFrame, customer: DataFrame) -> Dat
             dim.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
         )
     return rows.select("stage", F.col("row_count").cast("long"))
+
+
+def party_with_multiplicity(account: DataFrame, customer: DataFrame) -> DataFrame:
+    """The party table plus ``account_rows`` (account rows sharing the id) and ``party_ord`` (1..n per id).
+
+    Both windows are partitioned by ``account_id``, the partitioning the leg
+    join needs anyway, so they add no shuffle of their own beyond the
+    dimension's.
+    """
+    by_id = Window.partitionBy("account_id")
+    acc = account.select("account_id", "u_id").withColumn("account_rows", F.count(F.lit(1)).over(by_id))
+    owners = customer.select("u_id", *[F.col(k).alias(v) for k, v in CUSTOMER_ROLE_COLUMNS.items()])
+    party = acc.join(owners, on="u_id", how="left")
+    order = by_id.orderBy("u_id", *CUSTOMER_ROLE_COLUMNS.values())
+    return party.withColumn("party_ord", F.row_number().over(order)).select(
+        "account_id", "u_id", *CUSTOMER_ROLE_COLUMNS.values(), "account_rows", "party_ord"
+    )
+
+
+JOIN_STAGES = ("after_sender_account", "after_sender_customer", "after_receiver_account", "after_receiver_customer")
+
+
+def build_gold_observed(txn: DataFrame, account: DataFrame, customer: DataFrame) -> tuple[DataFrame, Observation]:
+    """Gold plus an ``Observation`` that collects the leg-side stage counts while gold is written.
+
+    Each joined row knows its side's ``party_ord``; for every leg exactly one
+    row has ordinal 1 (or no match) on a side, so summing the account-row
+    counts over those rows gives the join stage counts of ``stage_counts``
+    without a second pass over the legs. The observation is filled once the
+    first action on the returned DataFrame completes.
+    """
+    party = party_with_multiplicity(account, customer)
+    legs = txn.select(*LEG_COLUMNS)
+
+    def attach(df: DataFrame, role: str) -> DataFrame:
+        p = party.alias(role)
+        joined = df.join(p, df[f"{role}_account_id"] == F.col(f"{role}.account_id"), "left")
+        return joined.select(
+            *[df[c] for c in df.columns],
+            F.col(f"{role}.u_id").alias(f"{role}_u_id"),
+            *[F.col(f"{role}.{v}").alias(f"{role}_{v}") for v in CUSTOMER_ROLE_COLUMNS.values()],
+            F.col(f"{role}.account_rows").alias(f"__{role}_acc"),
+            F.col(f"{role}.party_ord").alias(f"__{role}_ord"),
+        )
+
+    both = attach(attach(legs, "sender"), "receiver")
+    s_one = F.coalesce(F.col("__sender_ord"), F.lit(1)) == 1
+    r_one = F.coalesce(F.col("__receiver_ord"), F.lit(1)) == 1
+    observation = Observation("gold_stages")
+    observed = both.observe(
+        observation,
+        F.count_if(s_one & r_one).alias("transactions"),
+        F.sum(F.when(s_one & r_one, F.coalesce(F.col("__sender_acc"), F.lit(1))).otherwise(0)).alias(JOIN_STAGES[0]),
+        F.count_if(r_one).alias(JOIN_STAGES[1]),
+        F.sum(F.when(r_one, F.coalesce(F.col("__receiver_acc"), F.lit(1))).otherwise(0)).alias(JOIN_STAGES[2]),
+        F.count(F.lit(1)).alias(JOIN_STAGES[3]),
+    )
+    return with_year_month(select_gold(observed)), observation
+
+
+def dimension_counts(account: DataFrame, customer: DataFrame) -> DataFrame:
+    """Rows of the silver accounts and customers, as ``stage``, ``row_count``."""
+    return account.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("accounts").alias("stage"), "row_count").unionByName(
+        customer.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("customers").alias("stage"), "row_count")
+    )

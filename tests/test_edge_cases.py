@@ -140,3 +140,30 @@ def test_account_id_sent_as_number_joins_as_text(spark):
     accounts = spark.createDataFrame([account(1, "10123456", 5)], ACC)
     joined = enrich.attach_account(parsed.drop("dest_key", "line_no", "corrupt_line"), accounts, "sender")
     assert joined.first().sender_u_id == 5
+
+
+def test_observed_stage_counts_match_the_stepwise_joins(spark, scratch_dir):
+    from lakeledger.plans.gold import write_gold
+
+    legs = clean_transactions(
+        spark.createDataFrame(
+            [leg("fan", sender="S", receiver="R"), leg("fan", sender="S", receiver="R"),
+             leg("lost", sender="nobody", receiver="S"), leg("orphan", sender="O", receiver="R")],
+            TXN,
+        )
+    )
+    accounts = clean_accounts(
+        spark.createDataFrame(
+            [account(1, "S", 10), account(2, "S", 11), account(3, "R", 12), account(4, "R", 12),
+             account(5, "O", 99), account(6, "R", 13)],
+            ACC,
+        )
+    )
+    customers = clean_customers(
+        spark.createDataFrame([customer(10), customer(11), customer(12), customer(12, name="Twin")], CUS)
+    )
+    gold, counts = write_gold(spark, legs, accounts, customers, scratch_dir)
+    got = {r.stage: r.row_count for r in counts.collect()}
+    expected = {r.stage: r.row_count for r in enrich.stage_counts(legs, accounts, customers).collect()}
+    assert got == expected
+    assert got["after_receiver_customer"] == gold.count()

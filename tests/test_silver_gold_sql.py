@@ -48,3 +48,16 @@ def test_preview_is_first_twenty_by_id(spark, small_dir):
 
     expected = [r[0] for r in duck(small_dir).sql(gold.PREVIEW_SQL).fetchall()]
     assert ids == expected
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_gold_job_records_stage_counts(spark, request, which, scratch_dir):
+    from lakeledger.plans.silver import silver_frames
+    from tests.oracle import duck
+
+    table_dir = request.getfixturevalue(which)
+    txn, account, customer = silver_frames(spark, table_dir)
+    gold_rows, counts = gold.write_gold(spark, txn, account, customer, scratch_dir)
+    expected = dict(duck(table_dir).sql(gold.STAGE_COUNTS_SQL).fetchall())
+    assert {r.stage: r.row_count for r in counts.collect()} == expected
+    assert gold_rows.count() == expected["after_receiver_customer"]
