@@ -32,20 +32,14 @@ def write_gold(
 
     Gold is partitioned by the *event* month, and one delivery can hold events
     of any month, so gold is always rebuilt whole; ``overwrite`` makes a rerun
-    give the same rows. The leg-side stage counts are observed while gold is
-    written, so the leg table is read once; only the two dimension counts take
-    a separate (dimension-sized) pass. Returns gold and the stage counts, both
-    read back.
+    give the same rows. The stage counts are a second, narrow pass: after the
+    null filter it carries only the two account ids of each leg and the
+    dimension keys. Returns gold and the stage counts, both read back.
     """
-    gold, observation = enrich.build_gold_observed(txn, account, customer)
-    write_partitioned(gold, f"{path}/gold")
-    observed = observation.get
-    legs_side = spark.createDataFrame(
-        [(stage, int(observed[stage] or 0)) for stage in ("transactions", *enrich.JOIN_STAGES)],
-        "stage string, row_count long",
+    write_partitioned(enrich.build_gold(txn, account, customer), f"{path}/gold")
+    enrich.stage_counts(txn, account, customer).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/stage_counts"
     )
-    counts = legs_side.unionByName(enrich.dimension_counts(account, customer))
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/stage_counts")
     counts = spark.read.parquet(f"{path}/stage_counts")
     for row in counts.collect():
         log.info("stage %s: %d rows", row.stage, row.row_count)

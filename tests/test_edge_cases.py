@@ -142,7 +142,7 @@ def test_account_id_sent_as_number_joins_as_text(spark):
     assert joined.first().sender_u_id == 5
 
 
-def test_observed_stage_counts_match_the_stepwise_joins(spark, scratch_dir):
+def test_gold_job_stage_counts_match_the_stepwise_joins(spark, scratch_dir):
     from lakeledger.plans.gold import write_gold
 
     legs = clean_transactions(
