@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, token_file, word_bpe
+from lakeledger.llm import byte_bpe, simhash, token_file, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -60,3 +60,10 @@ def token_file_offsets(
     return token_file.read_token_file(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
+    return simhash.near_duplicates(spark, read_source(spark, root, "documents")).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    )
