@@ -2,21 +2,24 @@
 
 The alternating large-star / small-star method (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) rewires edges so that every
-node ends up linked to the smallest node of its component. Each round is a
-grouped ``min`` and a join over the edge list, and the number of rounds grows
-with the logarithm of the component size rather than with its diameter, so
-long chains of transfers do not mean long loops. A hub account with very many
-partners is a skewed key: the ``min`` is combined map-side and adaptive
-execution splits the skewed join partitions. Each round's edges are
-checkpointed, which cuts the lineage and lets a lost executor's work be
-recomputed from the last round rather than from the start.
+node ends up linked to the smallest node of its component. The number of rounds
+grows with the logarithm of the component size rather than with its diameter,
+so long chains of transfers do not mean long loops.
+
+Edges are kept once, from the larger to the smaller node, so a node's smallest
+neighbour is a map-side combined ``min`` and both steps are joins with that
+table. In a giant component nearly every edge ends in the same node. The table
+of smallest neighbours is therefore rebalanced before each join: both sides are
+then plain shuffles, whose skewed partitions adaptive execution splits. Each
+round's edges are checkpointed, which cuts the lineage and lets a lost
+executor's work be recomputed from the last round rather than from the start.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.session import ensure_checkpoint_dir
@@ -24,46 +27,38 @@ from lakeledger.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both orientations of every edge between two different nodes, once each."""
-    fwd = edges.select(F.col("u"), F.col("v"))
-    return fwd.union(fwd.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
-        F.col("u") != F.col("v")
-    ).distinct()
+def _smallest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour below each node that has one."""
+    return edges.groupBy(F.col("big").alias("node")).agg(F.min("small").alias("low")).hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of ``u`` to the smallest node of ``u``'s closed neighbourhood."""
-    sym = _undirected(edges)
-    low = sym.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least(F.col("u"), F.col("m")).alias("m")
-    )
+    """Link every node to the smallest neighbour of each of its smaller neighbours."""
     return (
-        sym.filter(F.col("v") > F.col("u"))
-        .join(low, on="u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges.join(_smallest(edges), F.col("small") == F.col("node"), "left")
+        .select("big", F.coalesce("low", "small").alias("small"))
         .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link ``u`` and every smaller neighbour of ``u`` to the smallest of them."""
-    sym = _undirected(edges)
-    smaller = sym.filter(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(low, on="u")
-    return (
-        linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .union(linked.select(F.col("u"), F.col("m").alias("v")))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    low = _smallest(edges)
+    siblings = (
+        edges.join(low, F.col("big") == F.col("node"))
+        .filter(F.col("small") != F.col("low"))
+        .select(F.col("small").alias("big"), F.col("low").alias("small"))
     )
+    return low.select(F.col("node").alias("big"), F.col("low").alias("small")).union(siblings).distinct()
 
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    return edges.select(
-        F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")
-    ).distinct()
+def _state(edges: DataFrame) -> Row:
+    """Count and order-free checksums of the edges; a round that changes none of them changed no edge."""
+    return edges.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("big", "small").cast("decimal(20,0)")),
+        F.sum(F.xxhash64("small", "big").cast("decimal(20,0)")),
+    ).first()
 
 
 def connected_components(
@@ -74,36 +69,39 @@ def connected_components(
     Returns ``node``, ``component_id`` (the smallest node of its component,
     by the column type's ordering; binary order for strings) and
     ``component_size``. Nodes that only link to themselves form their own
-    component. Raises if ``max_rounds`` rounds do not converge.
+    component; edges with a null end are ignored. Raises if ``max_rounds``
+    rounds do not converge.
     """
     ensure_checkpoint_dir(spark)
-    edges = edges.select(F.col("u"), F.col("v")).filter(F.col("u").isNotNull() & F.col("v").isNotNull())
-    nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
-    current = _canonical(edges.filter(F.col("u") != F.col("v"))).select(
-        F.col("a").alias("u"), F.col("b").alias("v")
-    ).checkpoint()
+    links = (
+        edges.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
+        .select(F.greatest("u", "v").alias("big"), F.least("u", "v").alias("small"))
+        .distinct()
+        .checkpoint()
+    )
+    current = links.filter(F.col("big") != F.col("small"))
+    state = _state(current)
     for round_no in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        old = _canonical(current).withColumn("__old", F.lit(True))
-        new = _canonical(nxt).withColumn("__new", F.lit(True))
-        diff = old.join(new, on=["a", "b"], how="full_outer").filter(
-            F.col("__old").isNull() | F.col("__new").isNull()
-        )
-        changed = diff.limit(1).count()
-        current = nxt
-        log.info("components round %d: %s", round_no, "changed" if changed else "stable")
-        if not changed:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, state = state, _state(current)
+        log.info("components round %d: %s", round_no, "stable" if state == before else "changed")
+        if state == before:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    parent = _undirected(current).groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("node"), F.least(F.col("u"), F.col("m")).alias("component_id")
+    roots = current.select(F.col("small").alias("node")).union(
+        links.filter(F.col("big") == F.col("small")).select(F.col("big").alias("node"))
+    )
+    members = current.select(F.col("big").alias("node"), F.col("small").alias("component_id"))
+    labelled = members.union(
+        roots.distinct()
+        .join(members.select("node"), "node", "left_anti")
+        .select("node", F.col("node").alias("component_id"))
     )
-    labelled = nodes.join(parent, on="node", how="left").select(
-        "node", F.coalesce("component_id", "node").alias("component_id")
+    sizes = (
+        labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).hint("rebalance")
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, on="component_id").select("node", "component_id", "component_size")
+    return labelled.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
 def transfer_edges(legs: DataFrame) -> DataFrame:
