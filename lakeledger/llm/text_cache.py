@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 
 
 class WordCache(dict):

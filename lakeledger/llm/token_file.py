@@ -4,7 +4,7 @@ Each row of the stored table is a segment: the ids of many documents, one after
 end positions as an Elias-Fano code. The lowest bits of each end are stored as they are; the high parts, which
 never fall, are a bit row in which the i-th set bit lies at (high part of end i) + i. A select structure, the
 position of every 512th set bit, finds any document's end without decoding those before it. A boundary takes
-about 2 + log2(mean document length) bits instead of 64.
+about 2 + log2(mean document length) bits instead of 64. Ids take two bytes where a segment's all fit.
 
 Segments are Parquet rows with binary columns, so any storage that Spark reaches can hold them. Documents lie
 in ascending order of their key; a segment ends at ``SEGMENT_TOKENS`` ids, whatever the size of the corpus.
@@ -20,11 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 2_000_000
 SELECT_EVERY = 512
+#: Writing tasks whose start positions (two integers each) are sent to every reading task; more are joined.
+BROADCAST_PARTS = 100_000
 
 SEGMENT_SCHEMA = (
-    "part int, part_start long, n_tokens long, n_docs int, doc_ids binary, ids binary, "
+    "part int, part_start long, n_tokens long, n_docs int, doc_ids binary, id_bytes int, ids binary, "
     "low_width int, low_bits binary, high_bits binary, select_samples binary"
 )
 
@@ -83,11 +85,12 @@ class EliasFano:
 
 
 def _segment(part: int, part_start: int, doc_ids: list[int], tokens: list[bytes]) -> dict:
-    ids = b"".join(tokens)
+    ids = np.frombuffer(b"".join(tokens), "<u4")
+    width = 2 if not len(ids) or ids.max() < 2**16 else 4
     ends = EliasFano.encode(np.cumsum([len(row) // 4 for row in tokens]))
     return {
-        "part": part, "part_start": part_start, "n_tokens": len(ids) // 4, "n_docs": len(doc_ids),
-        "doc_ids": np.array(doc_ids, "<i8").tobytes(), "ids": ids,
+        "part": part, "part_start": part_start, "n_tokens": len(ids), "n_docs": len(doc_ids),
+        "doc_ids": np.array(doc_ids, "<i8").tobytes(), "id_bytes": width, "ids": ids.astype(f"<u{width}").tobytes(),
         "low_width": ends.low_width, "low_bits": ends.low_bits, "high_bits": ends.high_bits,
         "select_samples": ends.select_samples,
     }
@@ -125,7 +128,7 @@ def write_token_file(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
-    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 _ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
@@ -145,18 +148,23 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("tokens_before"))
 
+    if parts.count() <= BROADCAST_PARTS:
+        parts = F.broadcast(parts)
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
                 boundaries = EliasFano(row["low_width"], row["low_bits"], row["high_bits"], row["select_samples"])
                 ends = boundaries.decode(row["n_docs"])
                 starts = np.concatenate([[0], ends[:-1]])
+                ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4").tobytes()
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(np.frombuffer(row["doc_ids"], "<i8")),
                         "start": pa.array(row["tokens_before"] + row["part_start"] + starts),
                         "n_tokens": pa.array(ends - starts),
-                        "ids": pa.array([row["ids"][4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary()),
+                        "ids": pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary()),
                     }
                 )
 
