@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, simhash, token_file, word_bpe
+from lakeledger.llm import byte_bpe, sharding, simhash, token_file, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -67,3 +67,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(spark, read_source(spark, root, "documents")).withColumn(
         "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     )
+
+
+def shard_assignment(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """The shard and slot of every document by its id alone, and its shard once one more is appended.
+
+    ``size`` is the text's UTF-8 bytes and 8 more, ``text_crc32`` its checksum: what a writer of shard files
+    needs to lay them out and check them. A null text counts as empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    sized = read_source(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.assign_shards(sized, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
