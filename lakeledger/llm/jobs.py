@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, sharding, simhash, token_file, word_bpe
+from lakeledger.llm import byte_bpe, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -82,3 +82,30 @@ def shard_assignment(spark: SparkSession, root: str, shards: int = 24) -> DataFr
     return sharding.assign_shards(sized, shards).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def pseudonymized_documents(spark: SparkSession, root: str, key: str = "example key") -> DataFrame:
+    """Every document's whole text with personal values put as pseudonyms, and how many of each kind it had.
+
+    Pass a secret ``key`` of your own for data that leaves the company; one key links values across tables.
+    """
+    return pseudonyms.pseudonymize(read_source(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts of the known forms, a digest of their positions, and all spans.
+
+    A span is written ``kind:start:end``; ``base_sha256`` covers those of the known forms, joined by commas.
+    """
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = read_source(spark, root, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != secret_scan.RANDOM_KIND)
+    return found.select(
+        "doc_id", *map(count, secret_scan.KNOWN_FORMS), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("found")).alias("spans")
+    )
