@@ -31,7 +31,7 @@ KNOWN_FORMS = {
 RANDOM_KIND = "random"
 KINDS = (*KNOWN_FORMS, RANDOM_KIND)
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-FALSE_DISCOVERY_RATE = 0.01
+FALSE_DISCOVERY_RATE = 0.005
 
 #: Encodings by the smallest alphabet that holds the run, in the order they are tried.
 ENCODINGS = (
@@ -117,8 +117,8 @@ def random_look(value: Column) -> Column:
         serial = (F.coalesce(F.try_divide(together, spread), F.lit(1.0)) - NEIGHBOURS) * F.sqrt(n)
         bounded = [F.least(F.greatest(z, F.lit(-6.0)), F.lit(6.0)) for z in (uneven, runs, serial)]
         combined = _normal_cdf((bounded[0] + bounded[1] + bounded[2]) / 3**0.5)
-        # Names in mixed case change class as often as keys do, so there uneven use of the alphabet can acquit alone.
-        return F.when(value.rlike("[a-z]") & value.rlike("[A-Z]"), F.greatest(combined, _normal_cdf(bounded[0]))).otherwise(combined)
+        # Names in mixed case and paths change class as often as keys do, so there uneven use of the alphabet can acquit alone.
+        return F.when(value.rlike("[a-z]") & value.rlike("[A-Z/_-]"), F.greatest(combined, _normal_cdf(bounded[0]))).otherwise(combined)
 
     return _let(places, combine)
 
