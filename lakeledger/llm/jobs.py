@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
+from lakeledger.llm import byte_bpe, language, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -109,3 +109,17 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secret_scan.KNOWN_FORMS), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("found")).alias("spans")
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the documents, a quarter by the checksum of their ids, whose labels the model never saw:
+    comparing ``lang_pred`` with their labels measures how good it is.
+    """
+    docs = read_source(spark, root, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    )
+    model = language.fit_languages(docs.filter(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language.predict_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
