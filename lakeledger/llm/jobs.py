@@ -7,11 +7,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, language, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
+from lakeledger.llm import byte_bpe, language, packing, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -24,6 +25,27 @@ def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
     return f"{folder if ':' in folder else f'file://{folder}'}/{name}"
 
 
+def _word_encoder(
+    spark: SparkSession, tokenizer_dir: str | None, end_id: int
+) -> Callable[[], Callable[[str | None], bytes]]:
+    """What a task calls for a function from a text to its ids, ``end_id`` last."""
+    tokenizer = word_bpe.read_tokenizer_file(spark, _tokenizer_path(tokenizer_dir, WORD_BPE_FILE))
+    end = end_id.to_bytes(4, "little")
+
+    def make_encoder() -> Callable[[str | None], bytes]:
+        encode = word_bpe.word_tokenizer(tokenizer).encode
+        return lambda text: encode(text) + end
+
+    return make_encoder
+
+
+def pack_documents(
+    spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1, length: int = 2048
+) -> DataFrame:
+    """Pack the token ids of ``docs``, each document's followed by ``end_id``, into training sequences."""
+    return packing.pack(spark, docs, _word_encoder(spark, tokenizer_dir, end_id), length)
+
+
 def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document by the byte-level vocabulary, and what they decode to, as digests.
 
@@ -48,15 +70,9 @@ def token_file_offsets(
     Returns where each document lies in the whole id array, and the CRC-32 of its ids as little-endian unsigned
     32-bit integers.
     """
-    tokenizer = word_bpe.read_tokenizer_file(spark, _tokenizer_path(tokenizer_dir, WORD_BPE_FILE))
     path = f"{run_dir(spark, 'token-file')}/segments"
-    end = end_id.to_bytes(4, "little")
-
-    def make_encoder():
-        encode = word_bpe.word_tokenizer(tokenizer).encode
-        return lambda text: encode(text) + end
-
-    token_file.write_token_file(read_source(spark, root, "documents"), path, make_encoder)
+    encoder = _word_encoder(spark, tokenizer_dir, end_id)
+    token_file.write_token_file(read_source(spark, root, "documents"), path, encoder)
     return token_file.read_token_file(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -123,3 +139,11 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit_languages(docs.filter(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", language.predict_language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which piece of which document lies where in the packed sequences, with the CRC-32 of its ids."""
+    pieces = pack_documents(spark, read_source(spark, root, "documents"), tokenizer_dir)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
