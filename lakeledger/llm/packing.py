@@ -52,7 +52,8 @@ def best_pattern(values: np.ndarray) -> np.ndarray:
 def cutting_stock(demand: np.ndarray, gap: float = 1e-3, max_steps: int = 20_000) -> list[tuple[dict[int, int], int]]:
     """Patterns for ``demand[i]`` pieces of i + 1 units from stocks of ``len(demand)`` units, and their whole uses.
 
-    Solves the linear program to within ``gap`` of its optimum by column generation and rounds each use down.
+    Solves the linear program by column generation, until it is within ``gap`` of its optimum or 500 steps improve
+    it by less than that, and rounds each use down.
     """
     sizes = np.flatnonzero(demand)
     if not len(sizes):
@@ -60,10 +61,19 @@ def cutting_stock(demand: np.ndarray, gap: float = 1e-3, max_steps: int = 20_000
     n = len(demand)
     basis = np.diag(n // (sizes + 1)).astype(float)
     inverse = np.diag(1 / np.diag(basis))
-    uses = inverse @ demand[sizes]
+    # einsum keeps these small products on one thread, where a matrix library would start many.
+    # Slightly uneven demands let each step improve the solution instead of exchanging equals for ever.
+    wanted = demand[sizes] + 1e-3 * np.random.default_rng(0).random(len(sizes))
+    uses = wanted / np.diag(basis)
     costs = np.ones(len(sizes))
+    before = np.inf
     for step in range(max_steps):
-        prices = costs @ inverse
+        if step % 500 == 499:
+            stocks = float((costs * uses).sum())
+            if stocks > before * (1 - gap):
+                break
+            before = stocks
+        prices = np.einsum("i,ij", costs, inverse)
         if prices.min() < -1e-9:  # better to cover this size more than once than to use it up exactly
             column, cost = np.zeros(len(sizes)), 0.0
             column[np.argmin(prices)] = -1
@@ -73,20 +83,18 @@ def cutting_stock(demand: np.ndarray, gap: float = 1e-3, max_steps: int = 20_000
             column, cost = best_pattern(values)[sizes], 1.0
             if prices @ column <= 1 + gap:
                 break
-        direction = inverse @ column
+        direction = np.einsum("ij,j", inverse, column)
         leaves = np.where(direction > 1e-9, uses / np.where(direction > 1e-9, direction, 1), np.inf)
         out = int(np.argmin(leaves))
         basis[:, out], costs[out] = column, cost
-        if step % 100 == 99:  # start afresh before rounding errors add up
-            inverse = np.linalg.inv(basis)
-        else:
-            row = inverse[out] / direction[out]
-            inverse -= np.outer(direction, row)
-            inverse[out] = row
-        uses = np.maximum(inverse @ demand[sizes], 0)
+        # Rounding errors may add up here. They could cost a little padding; every use that comes out is possible.
+        row = inverse[out] / direction[out]
+        inverse -= np.outer(direction, row)
+        inverse[out] = row
+        uses = np.maximum(np.einsum("ij,j", inverse, wanted), 0)
     found = []
     for at in range(len(sizes)):
-        whole = int(costs[at] * uses[at] + 1e-6)
+        whole = int(costs[at] * uses[at])
         if whole:
             found.append(({int(sizes[i]): int(basis[i, at]) for i in np.flatnonzero(basis[:, at])}, whole))
     return found
