@@ -67,25 +67,31 @@ def features(text: str) -> np.ndarray | None:
 LETTERS = np.array([chr(code).isalpha() for code in range(0x3000)] + [False])
 
 
-def train_svm(rows: np.ndarray, positive: np.ndarray, rounds: int = 20, strength: float = 1e-4) -> np.ndarray:
+def train_svm(
+    rows: np.ndarray, chosen: np.ndarray, positive: np.ndarray, rounds: int = 20, strength: float = 1e-4
+) -> np.ndarray:
     """Weights (the last one is the bias) of a linear support vector machine, by stochastic subgradients.
 
-    Both classes weigh the same whatever their share of the rows.
+    Learns from the rows at places ``chosen``, of which ``positive`` belong to the first class. Both classes
+    weigh the same whatever their share.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
     signs = np.where(positive, 1.0, -1.0)
     weigh = np.where(positive, 0.5 / max(positive.mean(), 1e-9), 0.5 / max(1 - positive.mean(), 1e-9))
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(rows.shape[1] + 1)
     mean = np.zeros_like(weights)
     order = np.random.default_rng(0)
     step = 0
     for epoch in range(rounds):
-        for batch in np.array_split(order.permutation(len(rows)), max(1, len(rows) // 32)):
+        for batch in np.array_split(order.permutation(len(chosen)), max(1, len(chosen) // 32)):
             step += 1
             rate = 1 / (strength * (step + 1000))
-            wrong = batch[signs[batch] * (rows[batch] @ weights) < 1]
+            some = rows[chosen[batch]]
+            # einsum keeps these small products on one thread, where a matrix library would start many.
+            wrong = signs[batch] * (np.einsum("ij,j", some, weights[:-1]) + weights[-1]) < 1
+            push = (signs * weigh)[batch][wrong]
             weights *= 1 - rate * strength
-            weights += rate / len(batch) * ((signs * weigh)[wrong] @ rows[wrong])
+            weights[:-1] += rate / len(batch) * np.einsum("i,ij", push, some[wrong])
+            weights[-1] += rate / len(batch) * push.sum()
             if epoch >= rounds // 2:
                 mean += weights
     return mean / np.linalg.norm(mean[:-1])
@@ -100,20 +106,21 @@ class PairwiseClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> PairwiseClassifier:
-        names = sorted(set(labels))
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, within: np.ndarray) -> PairwiseClassifier:
+        """Learn the labels of the rows that ``within`` marks."""
+        names = sorted(set(labels[within]))
         pairs = list(combinations(range(len(names)), 2))
         weights = []
         for a, b in pairs:
-            chosen = (labels == names[a]) | (labels == names[b])
-            weights.append(train_svm(rows[chosen], labels[chosen] == names[a]))
+            chosen = np.flatnonzero(within & ((labels == names[a]) | (labels == names[b])))
+            weights.append(train_svm(rows, chosen, labels[chosen] == names[a]))
         return cls(names, pairs, np.array(weights).reshape(len(pairs), rows.shape[1] + 1))
 
     def predict(self, row: np.ndarray) -> tuple[str, float]:
         """The winning label, and a score from 0 to 1 that grows with its narrowest margin."""
         if not self.pairs:
             return self.labels[0], 1.0
-        margins = self.weights[:, :-1] @ row + self.weights[:, -1]
+        margins = np.einsum("ij,j", self.weights[:, :-1], row) + self.weights[:, -1]
         wins, total = np.zeros(len(self.labels)), np.zeros(len(self.labels))
         for (a, b), margin in zip(self.pairs, margins):
             wins[a if margin > 0 else b] += 1
@@ -159,13 +166,23 @@ def fit_languages(
     )
     drawn = known.filter(F.shiftrightunsigned("draw", 2) <= bound[F.col("lang")])
     sample = drawn.groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()  # copies count once
-    rows = [(row.lang, features(row.text)) for row in sorted(sample)]
-    labels = np.array([lang for lang, found in rows if found is not None])
-    table = np.array([found for _, found in rows if found is not None])
-    family = np.array([family_of(lang) for lang in labels])
+    table = np.zeros((len(sample), FEATURES), np.float32)
+    labels = np.empty(len(sample), dtype=object)
+    lettered = np.zeros(len(sample), bool)
+    for at, row in enumerate(sorted(sample)):
+        labels[at] = row.lang
+        found = features(row.text)
+        if found is not None:
+            table[at], lettered[at] = found, True
+    if not lettered.any():
+        raise ValueError("no labelled text has a letter")
+    families = np.array([family_of(lang) for lang in labels], dtype=object)
     return LanguageModel(
-        PairwiseClassifier.fit(table, family),
-        {name: PairwiseClassifier.fit(table[family == name], labels[family == name]) for name in set(family)},
+        PairwiseClassifier.fit(table, families, lettered),
+        {
+            name: PairwiseClassifier.fit(table, labels, lettered & (families == name))
+            for name in sorted(set(families[lettered]))
+        },
     )
 
 
