@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, language, packing, pseudonyms, secret_scan, sharding, simhash, token_file, word_bpe
+from lakeledger.llm import byte_bpe, knn_join, language, packing, pseudonyms, secret_scan, sharding, simhash, token_file, vectors, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -147,3 +147,14 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def highest_products(spark: SparkSession, root: str, every: int = 100, k: int = 10) -> DataFrame:
+    """The ``k`` embeddings with the highest inner product for every ``every``-th one, exactly.
+
+    Components are compared in steps of 1/1024, so scores are integers and ties are real.
+    """
+    stored = read_source(spark, root, "embeddings").filter(vectors.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    data = stored.select("vec_id", steps.alias("vector"))
+    return knn_join.search(data.filter(F.col("vec_id") % every == 0), data, k)
