@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, knn_join, language, packing, pseudonyms, secret_scan, sharding, simhash, token_file, vectors, word_bpe
+from lakeledger.llm import byte_bpe, knn_join, language, nn_graph, packing, pseudonyms, secret_scan, sharding, simhash, token_file, vectors, word_bpe
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -158,3 +158,9 @@ def highest_products(spark: SparkSession, root: str, every: int = 100, k: int =
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     data = stored.select("vec_id", steps.alias("vector"))
     return knn_join.search(data.filter(F.col("vec_id") % every == 0), data, k)
+
+
+def nearest_embeddings(spark: SparkSession, root: str, every: int = 100, k: int = 10) -> DataFrame:
+    """About the ``k`` embeddings nearest to every ``every``-th one, found in a neighbour graph of them all."""
+    data = read_source(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nn_graph.search(data, data.filter(F.col("vec_id") % every == 0), k)
