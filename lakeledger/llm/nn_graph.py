@@ -168,7 +168,8 @@ def search(data: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have a unique ``vec_id`` and ``vector``, an array of numbers, all of one length. ``score`` is the
     Euclidean distance in double precision; ties go to the smaller id. A query's own ``vec_id`` is no candidate.
-    Vectors that are null, zero or hold null or non-finite components take no part.
+    Vectors that are null, zero or hold null or non-finite components take no part. An empty table on either side
+    gives an empty result.
     """
     spark = data.sparkSession
     folder = f"{run_dir(spark, 'nn-graph')}"
@@ -180,6 +181,8 @@ def search(data: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     copies.withColumn("id", F.first("vec_id").over(same)).write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     points = copies.filter("copy = 1").select("id", "vector")
+    if points.isEmpty():
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
