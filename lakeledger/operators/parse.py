@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,30 +11,49 @@ from lakeledger.schemas import RECORDS
 CORRUPT_COLUMN = "corrupt_line"
 
 
+def _is_one_object(line: Column) -> Column:
+    """Whether ``line`` is exactly one JSON object.
+
+    Spark's parser stops after the first value, so text after it goes unseen. Set into an array, the line must
+    give one element; set into an object, it can't close the array early.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"r":'), line, F.lit("}")), "struct<r:map<string,string>>", strict)
+    one = (F.size(items) == 1) & items[0].isNotNull() & field["r"].isNotNull()
+    return F.coalesce(line.rlike(r"\A\s*\{[\s\S]*\}\s*\z") & one, F.lit(False))
+
+
+def _field(line: Column, parsed: Column, field: StructField) -> Column:
+    """One field's value. A number keeps the digits it was written with, which the parser may change."""
+    value = parsed[field.name]
+    number = rf'"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]'
+    if field.dataType == StringType():
+        written = F.regexp_extract(line, number, 1)
+        return F.when(value.rlike(r"\A-?[0-9.]+(E-?[0-9]+)?\z") & (written != ""), written).otherwise(value)
+    return F.when(F.regexp_extract(line, number, 1).rlike(r"\A-?[0-9]+\z"), value.try_cast(field.dataType))
+
+
 def parse_records(landed: DataFrame, table: str) -> DataFrame:
     """One row per non-blank landed line of ``table``, its fields parsed by key.
 
     The layout is fixed (no inference). Text fields take JSON strings as they
     are and JSON numbers or booleans as their text, so an account id sent as a
-    number keeps its digits and a boolean status becomes "true"/"false";
-    missing keys and nulls give null, unknown keys are ignored. A line that is
-    not one JSON object gives null fields and is kept whole in ``corrupt_line``.
+    number keeps its digits and a boolean status becomes "true"/"false".
+    Number fields take JSON integers; anything else leaves that field alone
+    null. Missing keys and nulls give null, unknown keys are ignored. A line
+    that is not one JSON object gives null fields and is kept whole in
+    ``corrupt_line``.
     Columns: ``dest_key``, ``line_no``, the record fields, ``year``, ``month``, ``corrupt_line``.
     """
     record = RECORDS[table]
-    layout = StructType(list(record.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
+    texts = StructType([StructField(field.name, StringType()) for field in record.fields])
     parsed = (
-        landed.filter(F.col("table_name") == table)
-        .filter(~F.col("line").rlike(r"\A\s*\z"))
-        .withColumn(
-            "__r",
-            F.from_json(
-                "line", layout, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-            ),
-        )
+        landed.filter((F.col("table_name") == table) & ~F.col("line").rlike(r"\A\s*\z"))
+        .withColumn("__ok", _is_one_object(F.col("line")))
+        .withColumn("__r", F.when(F.col("__ok"), F.from_json("line", texts)))
     )
-    bad = F.col(f"__r.{CORRUPT_COLUMN}").isNotNull()
-    fields = [F.when(~bad, F.col(f"__r.{f.name}")).alias(f.name) for f in record.fields]
+    fields = [_field(F.col("line"), F.col("__r"), field).alias(field.name) for field in record.fields]
     return parsed.select(
-        "dest_key", "line_no", *fields, "year", "month", F.col(f"__r.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN)
+        "dest_key", "line_no", *fields, "year", "month", F.when(~F.col("__ok"), F.col("line")).alias(CORRUPT_COLUMN)
     )

@@ -37,9 +37,11 @@ def landed_bronze_rows(landed: DataFrame, table: str) -> DataFrame:
     )
 
 
-def merge_bronze(existing: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Existing bronze rows, minus those of files delivered again, plus the newly landed rows."""
-    files = arrived.select("delivery_file").distinct()
+def merge_bronze(existing: DataFrame, arrived: DataFrame, files: DataFrame) -> DataFrame:
+    """Existing bronze rows, minus those of ``files`` delivered again, plus the newly landed rows.
+
+    A file that comes again without records leaves none.
+    """
     kept = existing.join(files, on="delivery_file", how="left_anti")
     return kept.select(*arrived.columns).unionByName(arrived)
 
@@ -55,11 +57,13 @@ def refresh(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataF
         read_source(spark, root, "delivery_lines"),
         f"{work}/landing",
     )
+    winners = report.filter(F.col("outcome") != "superseded")
+    files = winners.select(F.substring_index("dest_key", "/", -1).alias("delivery_file")).distinct()
     silver = {}
     for table in TABLES:
         layout = bronze(table, with_file=True)
         existing = read_source(spark, root, f"{table}_bronze").select(*layout.fieldNames())
-        merged = merge_bronze(existing, landed_bronze_rows(landed, table))
+        merged = merge_bronze(existing, landed_bronze_rows(landed, table), files)
         write_partitioned(merged, f"{work}/bronze/{table}")
         stored = read_partitioned(spark, f"{work}/bronze/{table}", layout)
         silver[table] = write_silver(spark, stored, table, f"{work}/silver/{table}")

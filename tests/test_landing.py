@@ -105,6 +105,45 @@ def test_parse_records_keeps_corrupt_lines(spark):
     assert rows[4].description == "café"
 
 
+def test_parse_records_reads_values_exactly(spark):
+    # Made-up landed lines: text after the object, two objects, single quotes, mistyped amounts, odd numbers.
+    lines = [
+        '{"sender_amount": 1} garbage', '{"sender_amount": 1}{"sender_amount": 2}', "{'sender_amount': 1}",
+        '{"sender_amount": 1}, {"sender_amount": 2}', '{"sender_amount": 1}],[{}', '{"sender_amount": 1}, "x": {}',
+        '[{"sender_amount": 1}]', "7",
+        '{"sender_amount": "12", "receiver_amount": 12.5, "status": "ok"}',
+        '{"sender_account_id": 1.10, "receiver_account_id": "1.10", "sender_amount": -3, "description": 12345678901234567890}',
+    ]
+    landed = spark.createDataFrame(
+        [("k", i, "transaction", "2025", "7", line) for i, line in enumerate(lines)],
+        "dest_key string, line_no long, table_name string, year string, month string, line string",
+    )
+    rows = {r.line_no: r for r in parse_records(landed, "transaction").collect()}
+    for i in range(8):
+        assert rows[i].corrupt_line == lines[i] and rows[i].sender_amount is None
+    assert (rows[8].sender_amount, rows[8].receiver_amount, rows[8].status, rows[8].corrupt_line) == (None, None, "ok", None)
+    assert (rows[9].sender_account_id, rows[9].receiver_account_id, rows[9].sender_amount) == ("1.10", "1.10", -3)
+    assert rows[9].description == "12345678901234567890"
+
+
+def test_redelivery_without_lines_clears_the_earlier_copy(spark, scratch_dir):
+    events = spark.createDataFrame(
+        [(1, "2025-07-01 01:00:00", "in/customer_01072025.json", 10), (2, "2025-07-01 03:00:00", "fix/customer_01072025.json", 0),
+         (3, "2025-07-01 02:00:00", "in/customer_02072025.json", 10)],
+        "event_id long, t string, object_key string, object_size long",
+    ).withColumn("event_time", F.to_timestamp_ntz("t"))
+    lines = spark.createDataFrame(
+        [("in/customer_01072025.json", 1, "old"), ("in/customer_02072025.json", 1, "other")],
+        "object_path string, line_no long, line string",
+    )
+    landing.ingest_landing(spark, events.filter("event_id != 2"), lines, f"{scratch_dir}/bronze")
+    again, report = landing.ingest_landing(spark, events.filter("event_id = 2"), lines, f"{scratch_dir}/bronze")
+    assert [r.line for r in again.collect()] == ["other"]
+    assert [r.outcome for r in report.collect()] == ["empty"]
+    once, _ = landing.ingest_landing(spark, events, lines, f"{scratch_dir}/at-once")
+    assert [r.line for r in once.collect()] == ["other"]
+
+
 def test_ingest_from_raw_files_numbers_lines_exactly(spark, scratch_dir):
     import os
 
