@@ -54,9 +54,13 @@ def normalize_text(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str = DATE_FORMAT) -> Column:
-    """The date written exactly as ``fmt``, or null for any other text or an impossible date."""
+    """The date written exactly as ``fmt``, or null for any other text or an impossible date.
+
+    The calendar has no year 0000, so that is an impossible date too.
+    """
     c = _col(c)
-    return F.when(c.rlike(strict_pattern(fmt)), F.try_to_date(c, fmt))
+    year = F.substring(c, fmt.index("yyyy") + 1, 4)
+    return F.when(c.rlike(strict_pattern(fmt)) & (year != "0000"), F.try_to_date(c, fmt))
 
 
 def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
@@ -64,8 +68,8 @@ def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
 
     The fields are cut out by position and assembled with
     ``try_make_timestamp_ntz``: the text carries no zone, so no session time
-    zone (or daylight-saving gap) can shift it, and an impossible date or hour
-    gives null.
+    zone (or daylight-saving gap) can shift it. An impossible date or time gives
+    null, second 60 and year 0000 included.
     """
     c = _col(c)
 
@@ -73,8 +77,9 @@ def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
         start = fmt.index(token)
         return F.substring(c, start + 1, len(token)).cast("int")
 
+    possible = (field("ss") < 60) & (field("yyyy") > 0)
     return F.when(
-        c.rlike(strict_pattern(fmt)),
+        F.when(c.rlike(strict_pattern(fmt)), possible),
         F.try_make_timestamp_ntz(
             field("yyyy"), field("MM"), field("dd"), field("HH"), field("mm"), field("ss")
         ),

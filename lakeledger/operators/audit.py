@@ -102,7 +102,8 @@ def audit_table(
     ``parents`` maps referenced table names to their DataFrames. One row per
     applicable (rule, column), zeros included. Null counts for all keys come
     from one aggregate pass, duplicate counts for all keys from one grouped
-    pass over (key, value) pairs, and each reference check is a left anti-join.
+    pass over (key, value) pairs, and each reference check counts rows per
+    referenced value first, so a hot value reaches its anti-join as one row.
     """
     present = set(table.columns)
     parts = []
@@ -151,8 +152,10 @@ def audit_table(
         orphans = (
             table.select(F.col(c.name).alias("__ref"))
             .filter(F.col("__ref").isNotNull())
+            .groupBy("__ref")
+            .agg(F.count(F.lit(1)).alias("rows"))
             .join(targets.distinct(), on="__ref", how="left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
         )
         parts.append(_rule(doc.name, "orphan_reference", c.name, orphans))
     return reduce(DataFrame.unionByName, parts)

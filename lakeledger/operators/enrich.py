@@ -195,7 +195,9 @@ def leg_weights(txn: DataFrame, account: DataFrame, customer: DataFrame, keep: l
     gold can be computed from these narrow rows without materialising the
     fan-out. ``keep`` lists further leg columns to carry.
     """
-    mult = key_multiplicities(account, customer)
+    # Rebalanced, the multiplicities are a plain shuffle in both joins, so adaptive execution can split a hot
+    # account's legs; it can't where a join reads an aggregate grouped on the join key.
+    mult = key_multiplicities(account, customer).hint("rebalance")
 
     def side(prefix: str) -> DataFrame:
         return mult.select(

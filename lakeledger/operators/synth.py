@@ -152,8 +152,7 @@ def synth_accounts(spark: SparkSession, columns: Sequence[str], owners: int, see
 def indexed_banks(banks: DataFrame) -> DataFrame:
     """The bank list numbered 0..n-1 by ``bank_id``.
 
-    The list is a fixed reference table of a few dozen banks; callers check
-    its size before broadcasting it.
+    The list is a reference table of banks, one row each.
     """
     order = Window.orderBy("bank_id")
     return banks.select("bank_id", "currencies", (F.row_number().over(order) - 1).alias("bank_no"))
@@ -162,10 +161,13 @@ def indexed_banks(banks: DataFrame) -> DataFrame:
 def assign_bank(accounts: DataFrame, banks: DataFrame, bank_count: int, seed: int) -> DataFrame:
     """Add a ``bank_id`` drawn uniformly from the bank list, as a function of ``account_id`` only.
 
-    Rows with equal ``account_id`` (null included) get the same bank.
+    Rows with equal ``account_id`` (null included) get the same bank. Accounts
+    that already have a column ``bank_id`` keep it as it is, nulls included.
     """
+    if "bank_id" in accounts.columns:
+        return accounts
     drawn = accounts.withColumn("bank_no", draw(seed, "bank", "account_id", n=bank_count))
-    return drawn.join(F.broadcast(indexed_banks(banks).select("bank_no", "bank_id")), on="bank_no").drop("bank_no")
+    return drawn.join(indexed_banks(banks).select("bank_no", "bank_id"), on="bank_no").drop("bank_no")
 
 
 POOL_BUCKETS = 256
@@ -250,7 +252,7 @@ def synth_transfers(pairs: DataFrame, banks: DataFrame, start: str, seed: int) -
 
     Bounds are inclusive: amount 0..50,000,000; request 0..86,400 s after
     ``start``; completion 1..20 whole minutes later. Currencies come from each
-    side's bank list (``banks`` is the small fixed bank table, broadcast).
+    side's row of ``banks``.
     """
     t0 = F.to_timestamp_ntz(F.lit(start))
     req = t0 + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), draw(seed, "request", "pair_no", n=86_401).cast("decimal(18,6)"))
@@ -260,9 +262,7 @@ def synth_transfers(pairs: DataFrame, banks: DataFrame, start: str, seed: int) -
     cur = banks.select("bank_id", "currencies")
     s_cur = cur.select(F.col("bank_id").alias("sender_bank_id"), F.col("currencies").alias("s_cur"))
     r_cur = cur.select(F.col("bank_id").alias("receiver_bank_id"), F.col("currencies").alias("r_cur"))
-    with_cur = pairs.join(F.broadcast(s_cur), on="sender_bank_id", how="left").join(
-        F.broadcast(r_cur), on="receiver_bank_id", how="left"
-    )
+    with_cur = pairs.join(s_cur, on="sender_bank_id", how="left").join(r_cur, on="receiver_bank_id", how="left")
 
     def currency(arr: str, label: str) -> Column:
         return F.element_at(F.col(arr), (draw(seed, label, "pair_no", n=F.greatest(F.size(arr), F.lit(1))) + 1).cast("int"))

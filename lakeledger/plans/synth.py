@@ -15,7 +15,6 @@ from lakeledger.sources.tables import read_source
 HOME_BANK = "B00"
 TRANSFER_START = "2023-01-01 00:00:00"
 DELIVERY_DAY = "2025-07-01"
-MAX_BANKS = 10_000
 
 
 def validated_columns(schema_columns: DataFrame, doc: str) -> list[audit.ColumnSpec]:
@@ -30,11 +29,11 @@ def validated_columns(schema_columns: DataFrame, doc: str) -> list[audit.ColumnS
 
 
 def bank_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """The bank list and its size, checked to be small enough to broadcast."""
+    """The bank list and its size."""
     banks = read_source(spark, root, "bank_currency")
     count = banks.count()
-    if not 0 < count <= MAX_BANKS:
-        raise ValueError(f"the bank list must hold 1 to {MAX_BANKS} banks, not {count}")
+    if not count:
+        raise ValueError("the bank list is empty")
     return banks, count
 
 
