@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lakeledger.operators.cleanse import clean_transactions
 from lakeledger.operators.enrich import build_gold
-from lakeledger.operators.merge import DELIVERY_DATE, delivery_date
+from lakeledger.operators.merge import DELIVERY_DATE, delivery_date, earliest_per_key
 from lakeledger.schemas import GOLD, PARTITION_COLUMNS, SILVER, bronze
-from lakeledger.sources.parquet import read_partitioned
+from lakeledger.sources.parquet import read_partitioned, write_partitioned
 from lakeledger.streaming.common import file_stream, run_to_end
 
 BRONZE_TRANSACTION_FILES = bronze("transaction", with_file=True)
@@ -37,76 +38,41 @@ def stream_transaction_silver(
     return read_partitioned(spark, out, SILVER["transaction"])
 
 
-def _first_delivery(key, batches, state):
-    """Emit the earliest-delivered row of a transaction id the first time the id is seen."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = rows[DELIVERY_DATE].fillna(2**31 - 1)
-    state.update((True,))
-    yield rows.loc[[order.idxmin()]].drop(columns=[DELIVERY_DATE, "__delivered"], errors="ignore")
-
-
-def _first_delivery_within(horizon_ms: int):
-    """Like ``_first_delivery``, but forget an id ``horizon_ms`` after the delivery that wrote it."""
-
-    def pick(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        order = rows[DELIVERY_DATE].fillna(2**31 - 1)
-        first = rows.loc[[order.idxmin()]]
-        delivered = pd.Timestamp(first["__delivered"].iloc[0])
-        state.update((True,))
-        state.setTimeoutTimestamp(int(delivered.value // 1_000_000) + horizon_ms)
-        yield first.drop(columns=[DELIVERY_DATE, "__delivered"])
-
-    return pick
+def _written_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """Ids that batches before ``batch_id`` wrote; None before the first write."""
+    try:
+        return spark.read.schema("transaction_id string, batch_id long").parquet(out).filter(F.col("batch_id") < batch_id)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stream_dedup_legs(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = 100,
-    horizon_days: int | None = None,
-    lateness: str = "7 days",
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = 100
 ) -> DataFrame:
     """Append each transaction id once, from the earliest delivery that carries it.
 
     Delivery files are read oldest first, so a later batch never holds an
-    earlier delivery. Within a batch the rows of each id are grouped and the
-    earliest delivery's row is kept; the id is then remembered in keyed state,
-    so re-sends in later batches are dropped. The file sink commits each batch
-    once, so a restart writes no id twice.
-
-    By default the state keeps one flag per id for ever, which is exact (use
-    the RocksDB state store provider for large id counts). With
-    ``horizon_days`` an id is forgotten that many days of delivery time after
-    it was written, bounding the state by the ids of the horizon: a re-send
-    later than that would be written again. A watermark on the delivery date
-    then drives the expiry, and deliveries arriving more than ``lateness``
-    behind the newest one are treated as late by Spark.
+    earlier delivery. Each batch is reduced to the earliest delivery's row per
+    id; ids that earlier batches wrote are left out, however long ago that was.
+    A batch writes to its own folder ``batch_id=<n>``, which a retry replaces,
+    so a restart writes no id twice.
     """
-    legs = silver_legs_stream(spark, source, max_files_per_trigger).withColumn(DELIVERY_DATE, delivery_date())
-    legs = legs.drop("delivery_file")
-    out_schema = SILVER["transaction"]
-    grouped = legs
-    if horizon_days:
-        grouped = legs.withColumn(
-            "__delivered", F.to_timestamp(F.col(DELIVERY_DATE).cast("string"), "yyyyMMdd")
-        ).withWatermark("__delivered", lateness)
-        fn, timeout = _first_delivery_within(horizon_days * 86_400_000), GroupStateTimeout.EventTimeTimeout
-    else:
-        fn, timeout = _first_delivery, GroupStateTimeout.NoTimeout
-    unique = grouped.groupBy("transaction_id").applyInPandasWithState(fn, out_schema, "seen boolean", "append", timeout)
-    writer = unique.writeStream.format("parquet").outputMode("append").partitionBy(*PARTITION_COLUMNS).option("path", out)
-    run_to_end(writer, checkpoint)
-    return read_partitioned(spark, out, out_schema)
+    legs = silver_legs_stream(spark, source, max_files_per_trigger)
+    schema = SILVER["transaction"]
+    columns = schema.fieldNames()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn(DELIVERY_DATE, delivery_date())
+        first = earliest_per_key(dated, "transaction_id", columns).select(*columns)
+        before = _written_before(spark, out, batch_id)
+        if before is not None:
+            first = first.join(before, "transaction_id", "left_anti").select(*columns)
+        first.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run_to_end(legs.writeStream.foreachBatch(write_batch), checkpoint)
+    return spark.read.schema(schema).parquet(out).select(*columns)
 
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, direction string, legs long, amount_sum long, batch_id long"
@@ -157,23 +123,25 @@ def stream_hourly_volume(
 def stream_gold_enrichment(
     spark: SparkSession,
     source: str,
-    account: DataFrame,
-    customer: DataFrame,
+    dimensions: Callable[[], tuple[DataFrame, DataFrame]],
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Enrich legs as they arrive against the current silver accounts and customers; append to gold.
 
-    Each micro-batch is joined to the static dimension tables (read again for
-    every batch, so it sees their current state) and appended, partitioned by
-    event year and month, through the exactly-once file sink.
+    ``dimensions`` returns the silver accounts and customers. It is called for
+    every batch, so a running stream sees files that were added meanwhile. A
+    batch writes to its own folder ``batch_id=<n>``, which a retry replaces.
     """
     legs = silver_legs_stream(spark, source, max_files_per_trigger).drop("delivery_file")
-    gold = build_gold(legs, account, customer)
-    writer = gold.writeStream.format("parquet").outputMode("append").partitionBy(*PARTITION_COLUMNS).option("path", out)
-    run_to_end(writer, checkpoint)
-    return read_partitioned(spark, out, GOLD)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        account, customer = dimensions()
+        write_partitioned(build_gold(batch, account, customer), f"{out}/batch_id={batch_id}")
+
+    run_to_end(legs.writeStream.foreachBatch(write_batch), checkpoint)
+    return read_partitioned(spark, out, GOLD).select(*GOLD.fieldNames())
 
 
 # Reference SQL (DuckDB dialect) for the final hourly table over the bronze legs.
