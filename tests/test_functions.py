@@ -79,3 +79,10 @@ def test_parse_timestamp_day_first(spark):
 
 def test_strict_pattern_shapes():
     assert strict_pattern("yyyy-MM-dd") == r"\A[0-9]{4}\-[0-9]{2}\-[0-9]{2}\z"
+
+
+def test_times_and_dates_that_no_clock_or_calendar_has(spark):
+    times = ["31-12-2024 23:59:60", "31-12-2024 24:00:00", "01-01-0000 00:00:00", "31-12-2024 23:59:59"]
+    found = spark.createDataFrame([(t,) for t in times], "v string").select("v", parse_timestamp("v").alias("t")).collect()
+    assert {r.v for r in found if r.t is not None} == {"31-12-2024 23:59:59"}
+    assert spark.createDataFrame([("0000-01-01",)], "v string").select(parse_date("v")).first()[0] is None
