@@ -26,7 +26,7 @@ SELECT_EVERY = 512
 BROADCAST_PARTS = 100_000
 
 SEGMENT_SCHEMA = (
-    "part int, part_start long, n_tokens long, n_docs int, doc_ids binary, id_bytes int, ids binary, "
+    "part int, part_start long, n_tokens long, n_docs int, without_id int, doc_ids binary, id_bytes int, ids binary, "
     "low_width int, low_bits binary, high_bits binary, select_samples binary"
 )
 
@@ -84,13 +84,14 @@ class EliasFano:
         return (high << self.low_width) + low.reshape(n, self.low_width) @ weights
 
 
-def _segment(part: int, part_start: int, doc_ids: list[int], tokens: list[bytes]) -> dict:
+def _segment(part: int, part_start: int, doc_ids: list[int | None], tokens: list[bytes]) -> dict:
+    without_id = doc_ids.count(None)  # they come first
     ids = np.frombuffer(b"".join(tokens), "<u4")
     width = 2 if not len(ids) or ids.max() < 2**16 else 4
     ends = EliasFano.encode(np.cumsum([len(row) // 4 for row in tokens]))
     return {
         "part": part, "part_start": part_start, "n_tokens": len(ids), "n_docs": len(doc_ids),
-        "doc_ids": np.array(doc_ids, "<i8").tobytes(), "id_bytes": width, "ids": ids.astype(f"<u{width}").tobytes(),
+        "without_id": without_id, "doc_ids": np.array(doc_ids[without_id:], "<i8").tobytes(), "id_bytes": width, "ids": ids.astype(f"<u{width}").tobytes(),
         "low_width": ends.low_width, "low_bits": ends.low_bits, "high_bits": ends.high_bits,
         "select_samples": ends.select_samples,
     }
@@ -102,8 +103,8 @@ def write_token_file(
     """Encode ``docs`` (``doc_id``, ``text``) and write them to the new folder ``path`` in ``doc_id`` order.
 
     ``make_encoder`` runs once a task and returns a function from a text, which may be null, to packed
-    little-endian 32-bit ids. Documents without ids keep their boundary. Rows with a null ``doc_id`` can't be
-    found again and are an error; rows that share a ``doc_id`` are all kept, side by side.
+    little-endian 32-bit ids. Documents without ids keep their boundary. Rows with a null ``doc_id`` come
+    first; rows that share a ``doc_id`` are all kept, side by side.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def write_token_file(
             yield _batch(_segment(part, start, doc_ids, tokens))
 
     ordered = (
-        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("doc_id is null"))).alias("doc_id"), "text")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
@@ -161,7 +162,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4").tobytes()
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array(np.frombuffer(row["doc_ids"], "<i8")),
+                        "doc_id": pa.array([None] * row["without_id"] + np.frombuffer(row["doc_ids"], "<i8").tolist(), pa.int64()),
                         "start": pa.array(row["tokens_before"] + row["part_start"] + starts),
                         "n_tokens": pa.array(ends - starts),
                         "ids": pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary()),
