@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 from lakeledger.llm.vectors import matrix, usable
 from lakeledger.session import run_dir
 
-NEIGHBOURS = 24
+NEIGHBOURS = 32
 #: Vectors that a first random group holds, and that meet at one place in a round.
-GROUP = 1_000
-MEETING = 96
+GROUP = 4_000
+MEETING = 160
 #: Candidates that one meeting may propose to each of its members in a round.
-PROPOSALS = 6
-ROUNDS = 8
+PROPOSALS = 8
+ROUNDS = 4
+#: Random groupings at the start: neighbours from one alone would never lead out of its groups.
+DEALS = 2
 #: The descent ends once a round changes a smaller share of the edges.
-SETTLED = 0.02
+SETTLED = 0.05
 ENTRIES = 1_024
-BEAM = 200
+BEAM = 320
 
 
 def _packed(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray]:
@@ -110,9 +112,11 @@ def build_graph(nodes: DataFrame, folder: str) -> DataFrame:
     n = nodes.count()
     groups = -(-n // GROUP)
     edges = (
-        nodes.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-        .groupBy("group")
-        .applyInPandas(lambda group: _first_edges(group.drop(columns="group")), edge)
+        nodes.withColumn("deal", F.explode(F.array(*map(F.lit, range(DEALS if groups > 1 else 1)))))
+        .groupBy("deal", F.pmod(F.xxhash64("deal", "id"), F.lit(groups)).alias("group"))
+        .applyInPandas(_first_edges, edge)
+        .groupBy("u", "v")
+        .agg(F.min("distance").alias("distance"))
         .withColumn("new", F.lit(True))
     )
     edges.write.parquet(f"{folder}/round-0")
