@@ -29,11 +29,10 @@ GROUP = 4_000
 MEETING = 160
 #: Candidates that one meeting may propose to each of its members in a round.
 PROPOSALS = 8
-ROUNDS = 4
 #: Random groupings at the start: neighbours from one alone would never lead out of its groups.
 DEALS = 2
-#: The descent ends once a round changes a smaller share of the edges.
-SETTLED = 0.05
+#: The descent ends once a round changes a smaller share of the edges, however many rounds that takes.
+SETTLED = 0.001
 ENTRIES = 1_024
 BEAM = 320
 
@@ -121,7 +120,8 @@ def build_graph(nodes: DataFrame, folder: str) -> DataFrame:
     )
     edges.write.parquet(f"{folder}/round-0")
     nearest = Window.partitionBy("u").orderBy("distance", "v")
-    for done in range(ROUNDS if groups > 1 else 0):
+    done, settled = 0, groups == 1
+    while not settled:
         edges = spark.read.parquet(f"{folder}/round-{done}")
         worst = edges.groupBy(F.col("u").alias("id")).agg(F.max("distance").alias("worst"))
         members = edges.select(F.col("u").alias("centre"), F.col("v").alias("id"), "new").union(
@@ -148,11 +148,10 @@ def build_graph(nodes: DataFrame, folder: str) -> DataFrame:
             .filter(F.col("place") <= NEIGHBOURS)
             .drop("place")
         )
-        merged.write.parquet(f"{folder}/round-{done + 1}")
-        edges = spark.read.parquet(f"{folder}/round-{done + 1}")
-        if edges.filter("new").count() < SETTLED * n * NEIGHBOURS:
-            break
-    return spark.read.parquet(f"{folder}/round-{done + 1 if groups > 1 else 0}").select("u", "v", "distance")
+        done += 1
+        merged.write.parquet(f"{folder}/round-{done}")
+        settled = spark.read.parquet(f"{folder}/round-{done}").filter("new").count() <= SETTLED * n * NEIGHBOURS
+    return spark.read.parquet(f"{folder}/round-{done}").select("u", "v", "distance")
 
 
 def _distance(pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -111,3 +112,21 @@ def test_graph_search(spark, vectors, monkeypatch):
     assert len(found) == len(expected)
     assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.95 * len(expected)
     assert nn_graph.search(vectors.filter("false"), vectors).count() == 0
+
+
+def test_graph_settles_from_small_groups(spark, scratch_dir, monkeypatch):
+    """The first groups hold a hundredth of the vectors, so the descent has to go on until hardly an edge changes."""
+    monkeypatch.setattr(nn_graph, "GROUP", 40)
+    monkeypatch.setattr(nn_graph, "NEIGHBOURS", 8)
+    points = np.random.default_rng(6).normal(size=(4000, 4))
+    codes, scales = nn_graph._packed(points)
+    rows = [(i, bytearray(code), float(scale)) for i, (code, scale) in enumerate(zip(codes, scales))]
+    spark.createDataFrame(rows, "id long, code binary, scale float").write.parquet(f"{scratch_dir}/nodes")
+    edges = nn_graph.build_graph(spark.read.parquet(f"{scratch_dir}/nodes"), scratch_dir).toPandas()
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    nearest = np.argsort(apart, axis=1)[:, :8]
+    recall = np.mean([v in nearest[u] for u, v in zip(edges["u"], edges["v"])])
+    assert len(edges) == 8 * len(points) and recall >= 0.9
+    last = max(Path(scratch_dir).glob("round-*"), key=lambda path: int(path.name.split("-")[1]))
+    assert spark.read.parquet(str(last)).filter("new").count() <= 0.002 * len(edges)
