@@ -18,13 +18,39 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: Where values may start and end; the bounded repeats keep the search linear in the text.
+#: Card numbers have 13 to 19 digits. The usual lengths come first: what follows may be a security code.
+CARD_DIGITS = (16, 15, 14, 19, 18, 17, 13)
+#: First digits and lengths that issuers use. A part of a longer row of numbers must also have these.
+ISSUED = (
+    r"^(?:4(?:\d{12}|\d{15}|\d{18})|2[2-7]\d{14}|3[47]\d{13}|3[0689]\d{12,17}|35\d{14,17}|[56]\d{12,18}|1\d{14})$"
+)
+CARD_END = r"(?!\w|\.\d)"
+
+#: A digit of a telephone number and what may stand before it.
+_DIGIT = r"(?:[ .-]?\(?%s\d(?:\)(?=[ .-]?\d))?)"
+#: Where the length varies, a number ends before another value.
+_OTHER = r"(?!CARDS|\d{4}-\d{2}-\d{2}(?!\d))"
+#: How many digits follow a country code, which tells a number from one that stands behind it.
+_COUNTRIES = {
+    "10": "1|7|30|90|91",
+    "9": "27|31|33|34|40|41|48|61|351|375|380|420|421",
+    "8": "45|47|65|852",
+    "9,10": "44",
+    "7,11": "49",
+    "7,14": r"\d",
+}
+_NUMBERS = "|".join(
+    f"(?:{codes})(?:{_DIGIT % (_OTHER if ',' in digits else '')}){{{digits}}}(?!\\w)" for digits, codes in _COUNTRIES.items()
+)
+
+#: Where values may start and end; the bounded repeats keep the search linear in the text. ``CARDS`` stands for
+#: the card numbers that the text holds.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "phone": r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w|\.\d)",
+    "phone": rf"(?<!\w)\+(?:{_NUMBERS})",
+    "card": rf"(?<![\w.+])(?:CARDS){CARD_END}",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 OCTETS = r"^(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.|$)){4}$"
@@ -147,6 +173,36 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(permute_characters(name, f"email:{key}"), top)
 
 
+def _card_numbers(text: Column) -> Column:
+    """The card numbers in a text, also those in a row with other numbers: ``array<string>``."""
+
+    def valid(number: Column) -> Column:
+        return _luhn_sum(F.regexp_replace(number, r"\D", "")) % 10 == 0
+
+    def found(pattern: str) -> Column:
+        return F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), valid)
+
+    start = r"(?:(?<![\w.+-])|(?<=\d[ -]))"
+    parts = F.filter(
+        F.concat(*(found(rf"{start}(?=(\d(?:[ -]?\d){{{n - 1}}}){CARD_END})") for n in CARD_DIGITS)),
+        lambda number: F.regexp_replace(number, r"\D", "").rlike(ISSUED),
+    )
+    whole = found(rf"(?<![\w.+-])(?<!\d[ -])(\d(?:[ -]?\d){{12,18}})(?![ -]\d){CARD_END}")
+    return _let(
+        parts,
+        lambda parts: F.array_distinct(
+            F.concat(parts, F.filter(whole, lambda row: ~F.exists(parts, lambda part: F.contains(row, part))))
+        ),
+    )
+
+
+def value_pattern(text: Column) -> Column:
+    """The pattern that finds the values of this text."""
+    cards = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.array_join(_card_numbers(text), "|"))
+    never = F.lit("(?!)")
+    return F.replace(F.lit(ANY_VALUE), F.lit("CARDS"), F.coalesce(F.when(cards != "", cards), never))
+
+
 def find_values(text: Column) -> Column:
     """What a text may hold of personal values, in order: ``array<struct<kind, value, confirmed>>``."""
 
@@ -165,11 +221,11 @@ def find_values(text: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(8, 15))
             .when(kind == "date", F.coalesce(day.between(FIRST_DATE, "2199-12-31"), F.lit(False)))
             .when(kind == "address", value.rlike(OCTETS))
-            .otherwise(_luhn_sum(digits) % 10 == 0)
+            .otherwise(F.lit(True))
         )
         return F.struct(kind.alias("kind"), value.alias("value"), confirmed.alias("confirmed"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)), classified)
+    return F.transform(F.regexp_extract_all(text, value_pattern(text), F.lit(0)), classified)
 
 
 def _pseudonym(found: Column, key: str) -> Column:
@@ -191,7 +247,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     and has no values. An existing column ``replaced`` is replaced.
     """
     found = docs.withColumn("replaced", find_values(F.col("text")))
-    gaps = F.split("text", ANY_VALUE, -1)
+    gaps = F.split("text", value_pattern(F.col("text")), -1)
     rebuilt = F.array_join(
         F.zip_with(gaps, F.col("replaced"), lambda gap, one: F.concat(gap, F.when(one.isNull(), "").otherwise(_pseudonym(one, key)))),
         "",
