@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses inside texts.
 
 A value that its format's own rules confirm (card numbers by their check digit, network addresses by their
-octets, dates by the calendar, telephone numbers by their length) is replaced by another value of the same
+octets, dates by the calendar, bank accounts by their check digits, telephone numbers by their length) is replaced by another value of the same
 format. The replacement is a keyed permutation of the format's values: a Feistel network over the value's
 symbols, each round shifting one half by a keyed hash of the other. So equal values get equal pseudonyms in
 every document, and different values never share one. Text around the values stays as it is.
@@ -43,14 +43,34 @@ _NUMBERS = "|".join(
     f"(?:{codes})(?:{_DIGIT % (_OTHER if ',' in digits else '')}){{{digits}}}(?!\\w)" for digits, codes in _COUNTRIES.items()
 )
 
+#: Numbers without a country code: after a trunk or international prefix of zeros, or three, three and four digits.
+_NATIONAL = (
+    rf"(?<![\w.+/-])(?:\(?0[1-9](?:[/]?{_DIGIT % _OTHER}|\)[ /-]?\d){{7,10}}|00[1-9](?:{_DIGIT % _OTHER}){{8,12}}"
+    r"|(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4})(?!\w|\.\d)"
+)
+
+#: Dates with one separator throughout, the year first or last.
+_DATES = "|".join(rf"\d{{4}}{by}\d{{1,2}}{by}\d{{1,2}}|\d{{1,2}}{by}\d{{1,2}}{by}\d{{4}}" for by in ("-", "/", r"\."))
+_TIME = r"(?=T\d{2}:?\d{2})"
+
+#: Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(rf"(?:{codes})\d{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items())
+
 #: Where values may start and end; the bounded repeats keep the search linear in the text. ``CARDS`` stands for
 #: the card numbers that the text holds.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
-    "date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])",
+    "date": rf"(?<![\w.-])\d{{4}}-\d{{2}}-\d{{2}}(?:{_TIME}|(?![\w-]))|(?<![\w./-])(?:{_DATES})(?:{_TIME}|(?![\w/-]|\.\d))",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "phone": rf"(?<!\w)\+(?:{_NUMBERS})",
+    "phone": rf"(?<!\w)\+(?:{_NUMBERS})|{_NATIONAL}",
     "card": rf"(?<![\w.+])(?:CARDS){CARD_END}",
+    "iban": rf"(?<!\w)(?:{_IBANS})(?!\w)",
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 OCTETS = r"^(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.|$)){4}$"
@@ -144,15 +164,69 @@ def _card(value: Column, key: str) -> Column:
     )
 
 
+def _month_first(value: Column) -> Column:
+    """Whether a date can only be read with the month before the day and the year last."""
+    return value.rlike(r"^\d{1,2}\D(?:1[3-9]|[23]\d)\D")
+
+
+def _day(value: Column) -> Column:
+    """The date that a value stands for, null if there is none. The day comes before the month where both fit."""
+    parts = F.split(value, r"\D")
+    year_first = value.rlike(r"^\d{4}")
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    month = F.when(year_first | ~_month_first(value), parts[1]).otherwise(parts[0])
+    day = F.when(year_first, parts[2]).when(_month_first(value), parts[1]).otherwise(parts[0])
+    return F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+
+
 def _date(value: Column, key: str) -> Column:
+    """Another date, written alike. One date gets one pseudonym, whether its year or its day comes first."""
     first, (high, low) = F.lit(FIRST_DATE).cast("date"), DATE_RADICES
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    parts = F.array(F.floor(day / low).cast("long"), (day % low).cast("long"))
-    moved = _let(
-        permute(parts, _longs(high, low), f"date:{key}"),
-        lambda new: F.date_format(F.date_add(first, (new[0] * low + new[1]).cast("int")), "yyyy-MM-dd"),
+
+    def moved(day: Column) -> Column:
+        parts = F.array(F.floor(day / low).cast("long"), (day % low).cast("long"))
+        return _let(permute(parts, _longs(high, low), f"date:{key}"), lambda new: new[0] * low + new[1])
+
+    # With the month first, only days over 12 can be read back: the permutation goes on until it meets one.
+    month_first = _month_first(value)
+    new = F.aggregate(
+        F.sequence(F.lit(1), F.when(month_first, 60).otherwise(1)),
+        F.date_diff(_day(value), first).cast("long"),
+        lambda day, i: F.when((i == 1) | (F.dayofmonth(F.date_add(first, day.cast("int"))) <= 12), moved(day)).otherwise(day),
+    )
+
+    def written(new: Column) -> Column:
+        day = F.date_add(first, new.cast("int"))
+        short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
+        d, m = (F.when(short, F.date_format(day, f" {x}")).otherwise(F.date_format(day, x * 2)) for x in "dM")
+        d, m, y, by = F.trim(d), F.trim(m), F.date_format(day, "yyyy"), F.regexp_extract(value, r"\D", 0)
+        return (
+            F.when(value.rlike(r"^\d{4}"), F.concat(y, by, m, by, d))
+            .when(month_first, F.concat(m, by, d, by, y))
+            .otherwise(F.concat(d, by, m, by, y))
+        )
+
+    return _let(new, written)
+
+
+def _iban_rest(account: Column) -> Column:
+    """What the digits of a string leave when divided by 97, with letters as 10 to 35."""
+    return F.aggregate(
+        F.split(account, ""),
+        F.lit(0),
+        lambda rest, c: F.when(c <= "9", (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97),
+    )
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Keep the country, permute the account and set the check digits so that they hold again."""
+    country = F.substr(value, F.lit(1), F.lit(2))
+    return _let(
+        permute_characters(F.substr(value, F.lit(5)), f"iban:{key}"),
+        lambda new: F.concat(
+            country, F.lpad((98 - _iban_rest(F.concat(F.replace(new, F.lit(" "), F.lit("")), country, F.lit("00")))).cast("string"), 2, "0"), new
+        ),
     )
-    return F.when((day >= 0) & (day < high * low), moved)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -161,8 +235,8 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keep the country code, which is the digits before a separator, else the first digit."""
-    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=\D)|\d)", 0)
+    """Keep the country code, which is the digits before a separator, else the first digit; or the zeros before."""
+    country = F.regexp_extract(value, r"^(?:\+(?:\d{1,3}(?=\D)|\d)|\(?0+|1(?=\D))", 0)
     return F.concat(country, permute_characters(F.substr(value, F.length(country) + 1), f"phone:{key}"))
 
 
@@ -210,17 +284,21 @@ def find_values(text: Column) -> Column:
         digits = F.regexp_replace(value, r"\D", "")
         kind = (
             F.when(value.contains("@"), "email")
-            .when(value.startswith("+"), "phone")
-            .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), "date")
-            .when(value.contains("."), "address")
+            .when(value.rlike("^[A-Z]"), "iban")
+            .when(value.rlike(r"^(?:\+|\(|00)"), "phone")
+            .when(value.rlike(rf"^(?:{_DATES})$"), "date")
+            .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "address")
+            .when(F.length(digits) < 13, "phone")
             .otherwise("card")
         )
-        day = F.try_to_date(value, "yyyy-MM-dd")
+        day = _day(value)
+        account = F.replace(value, F.lit(" "), F.lit(""))
         confirmed = (
             F.when(kind == "email", F.lit(True))
             .when(kind == "phone", F.length(digits).between(8, 15))
             .when(kind == "date", F.coalesce(day.between(FIRST_DATE, "2199-12-31"), F.lit(False)))
             .when(kind == "address", value.rlike(OCTETS))
+            .when(kind == "iban", _iban_rest(F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))) == 1)
             .otherwise(F.lit(True))
         )
         return F.struct(kind.alias("kind"), value.alias("value"), confirmed.alias("confirmed"))
@@ -235,6 +313,7 @@ def _pseudonym(found: Column, key: str) -> Column:
         .when(kind == "phone", _phone(value, key))
         .when(kind == "date", _date(value, key))
         .when(kind == "address", _address(value, key))
+        .when(kind == "iban", _iban(value, key))
         .otherwise(_card(value, key))
     )
     return F.when(found["confirmed"], new).otherwise(value)
