@@ -1,6 +1,6 @@
 """The operators of this subpackage applied to the stored tables, as ``job(spark, root)``.
 
-``root`` holds ``documents.parquet`` and ``embeddings.parquet``. Tokenizer files are looked up in the folder
+``root`` holds ``documents.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. Tokenizer files are looked up in the folder
 ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import byte_bpe, knn_join, language, nn_graph, packing, pseudonyms, secret_scan, sharding, simhash, token_file, vectors, word_bpe
+from lakeledger.llm import (
+    byte_bpe,
+    knn_join,
+    language,
+    nn_graph,
+    packing,
+    pseudonyms,
+    quality_rules,
+    ranked_search,
+    secret_scan,
+    sharding,
+    simhash,
+    token_file,
+    vectors,
+    word_bpe,
+)
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -164,3 +179,13 @@ def nearest_embeddings(spark: SparkSession, root: str, every: int = 100, k: int
     """About the ``k`` embeddings nearest to every ``every``-th one, found in a neighbour graph of them all."""
     data = read_source(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nn_graph.search(data, data.filter(F.col("vec_id") % every == 0), k)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it is kept."""
+    return quality_rules.apply_rules(spark, read_source(spark, root, "documents"))
+
+
+def best_matches(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best by their terms, to find where it leaked into."""
+    return ranked_search.search(spark, read_source(spark, root, "documents"), read_source(spark, root, "benchmark"), k=k)

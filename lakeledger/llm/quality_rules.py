@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeledger.session import run_dir
 
@@ -37,16 +38,16 @@ MAX_REPEATED_PERCENT = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GROUP = ["lang", "source"]
 
-#: What is compared within a group, from a document's counts.
+#: What is compared within a group: SQL expressions over a document's counts.
 MEASURES = {
-    "word_length": F.col("word_chars") / F.col("n_words"),
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
+    "word_length": "word_chars / n_words",
+    "symbols_per_word": "n_symbols / n_words",
+    "repeated_lines": "n_dup_lines / n_lines",
+    "repeated_words": "n_repeat_words / n_words",
 }
 #: The least distance, by measure, from the quartiles to a threshold: where nearly all documents of a group are
 #: alike, small differences are no fault.
-LEAST_MARGIN = {"word_length": 1.5, "symbols_per_word": 0.1, "repeated_lines": 0.3, "repeated_words": 0.2}
+LEAST_MARGIN = {"word_length": 1.5, "symbols_per_word": 0.1, "repeated_lines": 0.5, "repeated_words": 0.2}
 #: Thresholds lie this many interquartile ranges outside the quartiles.
 RANGES = 3.0
 #: Values in one bucket of a sketch differ by at most this factor; those below ``SMALLEST`` count as zero.
@@ -86,7 +87,7 @@ def measure_text(text: bytes | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in [*COUNTS, "n_lines"]))
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in [*COUNTS, "n_lines"]]))
 def text_counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in texts:
         yield pd.DataFrame([measure_text(text) for text in batch], columns=[*COUNTS, "n_lines"], dtype="int64")
@@ -102,8 +103,8 @@ def sketch(measured: DataFrame) -> DataFrame:
 
     Sketches of several tables merge by a sum of ``n`` over the other columns.
     """
-    values = F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), _bucket(v).alias("bucket")) for m, v in MEASURES.items())))
-    return measured.select(*GROUP, values).groupBy(*GROUP, "measure", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    buckets = (F.struct(F.lit(m).alias("measure"), _bucket(F.expr(v)).alias("bucket")) for m, v in MEASURES.items())
+    return measured.select(*GROUP, F.inline(F.array(*buckets))).groupBy(*GROUP, "measure", "bucket").agg(F.count(F.lit(1)).alias("n"))
 
 
 def thresholds(sketches: DataFrame) -> DataFrame:
@@ -149,6 +150,6 @@ def apply_rules(spark: SparkSession, docs: DataFrame) -> DataFrame:
     limits = thresholds(sketch(measured.filter(~F.col("base_failed"))))
     limits = limits.withColumnsRenamed({name: f"group_{name}" for name in GROUP})
     same_group = reduce(and_, (F.col(name).eqNullSafe(F.col(f"group_{name}")) for name in GROUP))
-    inside = reduce(and_, (v.between(F.col(f"{m}_low"), F.col(f"{m}_high")) for m, v in MEASURES.items()))
+    inside = reduce(and_, (F.expr(v).between(F.col(f"{m}_low"), F.col(f"{m}_high")) for m, v in MEASURES.items()))
     kept = F.when(F.col("base_failed"), False).otherwise(inside)
     return measured.join(limits, same_group, "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"))
