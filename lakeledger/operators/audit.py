@@ -159,3 +159,29 @@ def audit_table(
         )
         parts.append(_rule(doc.name, "orphan_reference", c.name, orphans))
     return reduce(DataFrame.unionByName, parts)
+
+
+def schema_drift(objects: DataFrame, schema_columns: DataFrame) -> DataFrame:
+    """Which fields and JSON types delivered objects hold, against the schema document of their table's name.
+
+    ``objects`` has ``table_name`` and ``types`` (see ``parse.typed_objects``). One row per table, field and type with its
+    number of objects, ``lines``; the type is ``missing`` where objects lack the field. ``declared`` tells whether the
+    document lists the field, null if there is no such document.
+    """
+    name = ["table_name", "field"]
+    counted = objects.groupBy("table_name").agg(F.count(F.lit(1)).alias("objects"))
+    found = (
+        objects.select("table_name", F.inline("types"))
+        .groupBy("table_name", "field", F.col("type").alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    documents = schema_columns.select(F.col("doc_name").alias("table_name"), F.col("column_name").alias("field"))
+    columns = documents.filter("field is not null").distinct().withColumn("listed", F.lit(True))
+    held = found.groupBy(*name).agg(F.sum("lines").alias("held")).join(columns, name, "full")
+    missing = held.join(counted, "table_name").select(
+        *name, F.lit("missing").alias("json_type"), (F.col("objects") - F.coalesce("held", F.lit(0))).alias("lines")
+    )
+    known = documents.select("table_name").distinct().withColumn("known", F.lit(True))
+    rows = found.unionByName(missing.filter("lines > 0")).join(columns, name, "left").join(known, "table_name", "left")
+    declared = F.when(F.col("known"), F.coalesce("listed", F.lit(False)))
+    return rows.select(*name, "json_type", "lines", declared.alias("declared"))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.operators import landing as landing_ops
-from lakeledger.operators.parse import parse_records
+from lakeledger.operators.audit import schema_drift
+from lakeledger.operators.parse import parse_records, typed_objects
 from lakeledger.plans import landing
 from tests.oracle import assert_matches_sql
 
@@ -16,6 +17,8 @@ CASES = [
     ("landing_reject_report", landing.landing_reject_report, landing.LANDING_REJECT_REPORT_SQL),
     ("redelivery_report", landing.redelivery_report, landing.REDELIVERY_REPORT_SQL),
     ("landing_file_reconcile", landing.landing_file_reconcile, landing.LANDING_FILE_RECONCILE_SQL),
+    ("delivery_jsonl_parse", landing.delivery_jsonl_parse, landing.DELIVERY_JSONL_PARSE_SQL),
+    ("landing_schema_drift", landing.landing_schema_drift, landing.LANDING_SCHEMA_DRIFT_SQL),
 ]
 
 
@@ -176,3 +179,38 @@ def test_ingest_from_raw_files_numbers_lines_exactly(spark, scratch_dir):
                      ("customer", 4): '{"trunc'})
     assert got == expected
     assert {r.event_id: r.outcome for r in report.collect()} == {1: "written", 2: "written"}
+
+
+def test_nested_and_repeated_keys_change_no_field(spark):
+    # Made-up landed lines.
+    lines = [
+        '{"meta":{"sender_account_id":99,"sender_amount":7.5},"sender_account_id":5,"sender_amount":8}',
+        '{"sender_amount":8,"more":[[{"sender_amount":1}],"}"],"description":"a \\"{, \\"sender_amount\\": 3","sender_account_id":1.10}',
+        '{"sender_amount":1,"sender_amount":2,"sender_account_id":7,"sender_account_id":"x"}',
+    ]
+    landed = spark.createDataFrame(
+        [("k", i, "transaction", "2025", "7", line) for i, line in enumerate(lines)],
+        "dest_key string, line_no long, table_name string, year string, month string, line string",
+    )
+    rows = sorted(parse_records(landed, "transaction").collect(), key=lambda row: row.line_no)
+    assert [(row.sender_account_id, row.sender_amount) for row in rows] == [("5", 8), ("1.10", 8), ("x", 2)]
+    assert rows[1].description == 'a "{, "sender_amount": 3'
+
+
+def test_drift_tells_every_json_type(spark):
+    # Made-up landed lines: every type, a repeated and an escaped key, nested keys, and lines that are no object.
+    lines = [
+        '{"a": 1, "b": -2.50, "c": {"x": [1, {"y": 2}], "a": "no"}, "d": [], "e": null, "f": false, "g": "1"}',
+        '{"a": 1e3, "A": "", "a": 12345678901234567890, "\\u0062": "x,:{", "g": {"z": {}}}',
+        "{}", "", "[1]", '{"a": 1} {"a": 2}', '{"a": NaN}', '{"a"',
+    ]
+    landed = spark.createDataFrame([("t", line) for line in lines] + [("u", '{"n": 1}')], "table_name string, line string")
+    columns = spark.createDataFrame([("t", "a"), ("t", "h"), ("t", None), ("other", "a")], "doc_name string, column_name string")
+    found = {tuple(row) for row in schema_drift(typed_objects(landed), columns).collect()}
+    expected = {
+        ("a", "integer", 2), ("a", "missing", 1), ("b", "number", 1), ("b", "string", 1), ("b", "missing", 1),
+        ("c", "object", 1), ("c", "missing", 2), ("d", "array", 1), ("d", "missing", 2), ("e", "null", 1), ("e", "missing", 2),
+        ("f", "boolean", 1), ("f", "missing", 2), ("g", "string", 1), ("g", "object", 1), ("g", "missing", 1),
+        ("A", "string", 1), ("A", "missing", 2), ("h", "missing", 3),
+    }
+    assert found == {("t", *row, row[0] in "ah") for row in expected} | {("u", "n", "integer", 1, None)}
