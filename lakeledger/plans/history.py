@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.operators import history, synth
 from lakeledger.plans.merge import SILVER_COLUMNS, dated_silver
-from lakeledger.plans.silver import CUSTOMER_SILVER_SQL, TRANSACTION_SILVER_SQL
+from lakeledger.plans.silver import ACCOUNT_SILVER_SQL, CUSTOMER_SILVER_SQL, TRANSACTION_SILVER_SQL, silver_frame
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
@@ -38,6 +39,23 @@ def account_known_bank(spark: SparkSession, root: str) -> DataFrame:
     return synth.assign_bank(known, bank_list, bank_list.count(), seed=5)
 
 
+def legs_with_parties_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger leg with both parties as the data delivered up to the day of the transfer showed them."""
+    return history.legs_with_parties(*(dated_silver(spark, root, table) for table in ("transaction", "account", "customer")))
+
+
+def customer_activity_profile(spark: SparkSession, root: str, home: str = "B00") -> DataFrame:
+    """Each customer's accounts, successful transfers and counterparties in one row.
+
+    A transfer within the ``home`` bank has two legs, of which only the debit counts.
+    """
+    legs = history.successful_legs(dated_silver(spark, root, "transaction"), SILVER_COLUMNS["transaction"])
+    internal = (F.col("sender_bank_id") == home) & (F.col("receiver_bank_id") == home)
+    transfers = legs.filter(~internal | (F.col("direction") == "DEBIT"))
+    customers, accounts = (silver_frame(spark, root, table) for table in ("customer", "account"))
+    return history.customer_activity(customers, accounts, transfers)
+
+
 # Reference SQL (DuckDB dialect).
 _DATE = "CAST(strptime(regexp_extract(delivery_file, '_([0-9]{8})\\.json$', 1), '%d%m%Y') AS DATE)"
 
@@ -95,3 +113,35 @@ c AS (SELECT account_id, bank_id, count(*) AS n FROM o WHERE account_id IS NOT N
 b AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY n DESC, bank_id) = 1)
 SELECT a_id, a.account_id, bank_id FROM account_bronze a LEFT JOIN b ON a.account_id = b.account_id
 """
+
+LEGS_WITH_PARTIES_AS_OF_SQL = f"""
+WITH {_LEGS},
+d AS (SELECT account_id, {_DATE} AS delivered, max(u_id) AS u_id FROM ({_with_file(ACCOUNT_SILVER_SQL)}) GROUP BY ALL),
+o AS (SELECT *, lead(delivered) OVER (PARTITION BY account_id ORDER BY delivered) AS until FROM d),
+h AS ({CUSTOMER_CHANGE_HISTORY_SQL}),
+s AS (SELECT legs.*, CAST(request_time AS DATE) AS day FROM legs)
+SELECT transaction_id, direction, request_time, sender_amount,
+       sender_account_id, so.u_id AS sender_u_id, sh.email AS sender_email, sh.address AS sender_address, sh.number AS sender_phone,
+       receiver_account_id, ro.u_id AS receiver_u_id, rh.email AS receiver_email, rh.address AS receiver_address,
+       rh.number AS receiver_phone
+FROM s
+LEFT JOIN o so ON so.account_id = sender_account_id AND so.delivered <= day AND (so.until > day OR so.until IS NULL)
+LEFT JOIN h sh ON sh.u_id = so.u_id AND sh.valid_from <= day AND (sh.valid_to > day OR sh.valid_to IS NULL)
+LEFT JOIN o ro ON ro.account_id = receiver_account_id AND ro.delivered <= day AND (ro.until > day OR ro.until IS NULL)
+LEFT JOIN h rh ON rh.u_id = ro.u_id AND rh.valid_from <= day AND (rh.valid_to > day OR rh.valid_to IS NULL)
+"""
+
+CUSTOMER_ACTIVITY_PROFILE_SQL = f"""
+WITH t AS (SELECT * FROM ({SUCCESSFUL_LEGS_SQL})
+           WHERE NOT (sender_bank_id = 'B00' AND receiver_bank_id = 'B00') OR direction = 'DEBIT'),
+o AS (SELECT DISTINCT u_id, account_id FROM ({ACCOUNT_SILVER_SQL})),
+m AS (SELECT u_id, 1 AS sent, sender_amount AS amount, receiver_account_id AS other, request_time
+      FROM t JOIN o ON account_id = sender_account_id
+      UNION ALL SELECT u_id, 0, receiver_amount, sender_account_id, request_time FROM t JOIN o ON account_id = receiver_account_id)
+SELECT u_id, (SELECT count(*) FROM o WHERE o.u_id = c.u_id) AS accounts,
+       count(*) FILTER (sent = 1) AS sent_count, CAST(coalesce(sum(amount) FILTER (sent = 1), 0) AS BIGINT) AS sent_amount,
+       count(*) FILTER (sent = 0) AS received_count, CAST(coalesce(sum(amount) FILTER (sent = 0), 0) AS BIGINT) AS received_amount,
+       count(DISTINCT other) FILTER ((u_id, other) NOT IN (SELECT (u_id, account_id) FROM o)) AS counterparties,
+       min(request_time) AS first_time, max(request_time) AS last_time
+FROM (SELECT DISTINCT u_id FROM ({CUSTOMER_SILVER_SQL})) c LEFT JOIN m USING (u_id) GROUP BY u_id
+"""

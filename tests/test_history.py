@@ -15,6 +15,8 @@ CASES = [
     (jobs.customer_change_history, jobs.CUSTOMER_CHANGE_HISTORY_SQL),
     (jobs.account_statement, jobs.ACCOUNT_STATEMENT_SQL),
     (jobs.account_known_bank, jobs.ACCOUNT_KNOWN_BANK_SQL),
+    (jobs.legs_with_parties_as_of, jobs.LEGS_WITH_PARTIES_AS_OF_SQL),
+    (jobs.customer_activity_profile, jobs.CUSTOMER_ACTIVITY_PROFILE_SQL),
 ]
 
 
@@ -40,3 +42,35 @@ def test_a_return_to_old_contact_data_is_a_new_version(spark):
     assert [(r.email, str(r.valid_from), r.is_current) for r in found] == [
         ("a", "2024-01-01", False), ("b", "2024-02-01", False), ("a", "2024-03-01", True)
     ]
+
+
+def test_parties_are_those_known_on_the_day(spark):
+    accounts = spark.createDataFrame(
+        [("A", 1, 20240110), ("A", 2, 20240110), ("A", 3, 20240301), ("B", 9, 20240101)], "account_id string, u_id long, delivery_date int"
+    )
+    contacts = [(2, "old", 20240101), (2, "new", 20240201), (3, "third", 20240401)]
+    customers = spark.createDataFrame(contacts, "u_id long, email string, delivery_date int").withColumns(
+        {"address": F.lit(None).cast("string"), "number": F.lit("1")}
+    )
+    days = ["2024-01-09", "2024-01-10", "2024-02-01", "2024-03-01", "2024-04-01", None]
+    legs = spark.createDataFrame(
+        [(str(i), "DEBIT", day, 1, "A", "B") for i, day in enumerate(days)] * 2,
+        "transaction_id string, direction string, day string, sender_amount long, sender_account_id string, receiver_account_id string",
+    ).selectExpr("* except (day)", "cast(day as timestamp_ntz) as request_time")
+    found = sorted(history.legs_with_parties(legs, accounts, customers).collect(), key=lambda row: row.transaction_id)
+    assert [(row.sender_u_id, row.sender_email) for row in found[::2]] == [
+        (None, None), (2, "old"), (2, "new"), (3, None), (3, "third"), (None, None)
+    ]
+    assert len(found) == 12 and [row.receiver_u_id for row in found[1::2]] == [9] * 5 + [None]
+
+
+def test_activity_under_shared_ownership(spark):
+    accounts = spark.createDataFrame([(1, "A"), (2, "A"), (1, "B"), (1, "B"), (9, "Z")], "u_id long, account_id string")
+    transfers = spark.createDataFrame(
+        [("A", "B", 10, "2024-01-01"), ("A", "X", 5, None), ("X", "A", 7, "2024-01-03"), ("B", "Y", 1, "2024-01-02")],
+        "sender_account_id string, receiver_account_id string, sender_amount long, t string",
+    ).selectExpr("*", "sender_amount as receiver_amount", "cast(t as timestamp_ntz) as request_time")
+    customers = spark.createDataFrame([(1,), (2,), (3,), (3,)], "u_id long")
+    found = {row.u_id: tuple(row)[1:7] for row in history.customer_activity(customers, accounts, transfers).collect()}
+    # Account B is a counterparty only to the customer who doesn't own it.
+    assert found == {1: (2, 3, 16, 2, 17, 2), 2: (1, 2, 15, 1, 7, 2), 3: (0,) * 6}
