@@ -4,7 +4,9 @@ NN-descent (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Ge
 2011) rests on one observation: a neighbour of a neighbour is likely a neighbour. The graph starts from the
 nearest vectors within random groups. Each round then brings the neighbours of every vector together, in both
 directions, compares those that have not met, and keeps each one's nearest, until few edges change. Queries
-enter the graph at a sample of its vectors and repeatedly look at the neighbours of the best they have found.
+enter the graph at a sample of its vectors and repeatedly look at the neighbours of the few best they have found.
+No vector is compared with a query twice, and each has a bounded number of neighbours, so a query's work hardly
+grows with the table.
 
 Equal vectors are one node of the graph, so thousands of copies neither crowd out other neighbours nor meet in
 one task. Rounds are stored as tables: a lost executor costs no earlier round. Vectors travel as small integers
@@ -33,8 +35,12 @@ PROPOSALS = 8
 DEALS = 2
 #: The descent ends once a round changes a smaller share of the edges, however many rounds that takes.
 SETTLED = 0.001
+#: Vectors that have a vector as neighbour, and are looked at from there too: the nearest only.
+BACK_LINKS = 32
 ENTRIES = 1_024
-BEAM = 320
+#: A query looks at the neighbours of so many vectors nearest to it, so many in one step.
+BEAM = 200
+STEP = 40
 
 
 def _packed(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray]:
@@ -195,8 +201,10 @@ def search(data: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     points.mapInPandas(pack, "id long, code binary, scale float").write.parquet(f"{folder}/nodes")
     edges = build_graph(spark.read.parquet(f"{folder}/nodes"), folder)
-    links = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    links.write.parquet(f"{folder}/links")
+    nearest = Window.partitionBy("v").orderBy("distance", "u")
+    back = edges.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= BACK_LINKS)
+    links = edges.select("u", "v").union(back.select("v", "u")).groupBy(F.col("u").alias("id"))
+    links.agg(F.collect_set("v").alias("links")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     asked = queries.filter(clean).select(
         F.col("vec_id").alias("query_id"), F.transform("vector", lambda x: x.cast("double")).alias("query")
@@ -209,32 +217,33 @@ def search(data: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         for batch in batches:
             for query_id, query in zip(batch["query_id"], matrix(batch["query"])):
                 distance = np.sqrt(((entry_vectors - query) ** 2).sum(axis=1))
-                near = np.argsort(distance, kind="stable")[: BEAM // 4]
-                yield pd.DataFrame({"query_id": query_id, "id": entry_ids[near], "distance": distance[near], "seen": False})
+                near = np.argsort(distance, kind="stable")[:STEP]
+                yield pd.DataFrame({"query_id": query_id, "id": entry_ids[near], "distance": distance[near], "left": False})
 
-    asked.mapInPandas(enter, "query_id long, id long, distance double, seen boolean").write.parquet(f"{folder}/beam-0")
+    # All vectors that a query was compared with; those whose neighbours it has looked at are left.
+    met_type = "query_id long, id long, distance double, left boolean"
+    asked.mapInPandas(enter, met_type).write.parquet(f"{folder}/met-0")
     best = Window.partitionBy("query_id").orderBy("distance", "id")
     step = 0
-    beam = spark.read.parquet(f"{folder}/beam-0")
-    while beam.filter("not seen").limit(1).count():
-        reached = (
-            beam.filter("not seen")
-            .join(links, F.col("id") == F.col("u"))
-            .select("query_id", F.col("v").alias("id"))
-            .distinct()
-            .join(beam.select("query_id", "id"), ["query_id", "id"], "left_anti")
-        )
-        measured = _distance(reached.join(points, "id").join(asked, "query_id"))
+    while True:
+        met = spark.read.parquet(f"{folder}/met-{step}")
+        beam = met.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= BEAM)
+        ahead = beam.filter("not left").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= STEP)
+        ahead.select("query_id", "id").write.parquet(f"{folder}/ahead-{step}")
+        ahead = spark.read.parquet(f"{folder}/ahead-{step}")
+        if ahead.isEmpty():
+            break
+        reached = ahead.join(links, "id").select("query_id", F.explode("links").alias("id")).distinct()
+        new = reached.join(met.select("query_id", "id"), ["query_id", "id"], "left_anti")
+        measured = _distance(new.join(points, "id").join(asked, "query_id"))
+        leaving = ahead.withColumn("now", F.lit(True))
         step += 1
         (
-            beam.withColumn("seen", F.lit(True))
-            .union(measured.withColumn("seen", F.lit(False)))
-            .withColumn("place", F.row_number().over(best))
-            .filter(F.col("place") <= BEAM)
-            .drop("place")
-            .write.parquet(f"{folder}/beam-{step}")
+            met.join(leaving, ["query_id", "id"], "left")
+            .select("query_id", "id", "distance", (F.col("left") | F.coalesce("now", F.lit(False))).alias("left"))
+            .union(measured.withColumn("left", F.lit(False)))
+            .write.parquet(f"{folder}/met-{step}")
         )
-        beam = spark.read.parquet(f"{folder}/beam-{step}")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         beam.join(copies.select("id", "vec_id"), "id")

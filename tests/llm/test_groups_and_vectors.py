@@ -114,6 +114,27 @@ def test_graph_search(spark, vectors, monkeypatch):
     assert nn_graph.search(vectors.filter("false"), vectors).count() == 0
 
 
+def test_search_follows_the_graph(spark, monkeypatch):
+    """Eight entries among 3,000 vectors: without links, a query would find next to nothing."""
+    for name, value in {"GROUP": 300, "NEIGHBOURS": 10, "BACK_LINKS": 10, "ENTRIES": 8, "BEAM": 24, "STEP": 6}.items():
+        monkeypatch.setattr(nn_graph, name, value)
+    points = np.random.default_rng(7).normal(size=(3000, 5))
+    table = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, vector array<double>")
+    found = nn_graph.search(table, table.filter("vec_id % 50 = 0"), 5).collect()
+    assert len(found) == 60 * 5
+    apart = np.sqrt(((points[::50, None] - points[None]) ** 2).sum(axis=2))
+    nearest = np.argsort(apart, axis=1)[:, 1:6]
+    assert np.mean([row.vec_id in nearest[row.query_id // 50] for row in found]) >= 0.9
+    assert all(abs(row.score - apart[row.query_id // 50, row.vec_id]) < 1e-9 for row in found)
+
+    def no_links(nodes, folder):
+        return spark.createDataFrame([], "u long, v long, distance float")
+
+    monkeypatch.setattr(nn_graph, "build_graph", no_links)
+    lost = nn_graph.search(table, table.filter("vec_id % 50 = 0"), 5).collect()
+    assert np.mean([row.vec_id in nearest[row.query_id // 50] for row in lost]) < 0.1
+
+
 def test_graph_settles_from_small_groups(spark, scratch_dir, monkeypatch):
     """The first groups hold a hundredth of the vectors, so the descent has to go on until hardly an edge changes."""
     monkeypatch.setattr(nn_graph, "GROUP", 40)
