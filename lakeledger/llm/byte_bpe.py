@@ -15,6 +15,7 @@ import base64
 import re
 from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -31,6 +32,9 @@ WORD_PATTERN = (
 SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK_PATTERN = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
+#: Bytes above which a heap of merges is faster than looking through all of them.
+LONG_WORD = 300
+
 
 def read_rank_file(spark: SparkSession, path: str) -> bytes:
     """The content of a rank file: one base64 piece and its rank a line."""
@@ -43,10 +47,33 @@ def _ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
 
 
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_word`` with the open merges in a heap, so that a passage without blanks takes no quadratic time."""
+    ends = list(range(1, len(word) + 1))  # of the piece that starts here; 0 if none does
+    before = list(range(-1, len(word) - 1))
+    heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapify(heap)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = ends[start]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two pieces has changed since
+        ends[start], ends[middle] = end, 0
+        if end < len(word):
+            before[end] = start
+            if (rank := ranks.get(word[start : ends[end]])) is not None:
+                heappush(heap, (rank, start, ends[end]))
+        if start and (rank := ranks.get(word[before[start] : end])) is not None:
+            heappush(heap, (rank, before[start], end))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ranks of the pieces that the ranked merges leave of one word."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return merge_long_word(word, ranks)
     none = len(ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     joined = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]

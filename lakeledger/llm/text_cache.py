@@ -3,31 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from sys import getsizeof
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 700_000
+#: Memory of one cache. Where texts have no blanks, a "word" may be a whole passage, so words aren't counted but weighed.
+MAX_BYTES = 150_000_000
+#: What an entry takes besides its word and value.
+ENTRY_BYTES = 100
 
 
 class WordCache(dict):
     """A dict that computes the value of an unseen word, and starts afresh once it is full.
 
-    ``map(cache.__getitem__, words)`` runs at dict speed for known words; ``max_words`` bounds the
-    memory whatever the number of distinct words in the corpus.
+    ``map(cache.__getitem__, words)`` runs at dict speed for known words; ``max_bytes`` bounds the memory whatever
+    the number and length of distinct words in the corpus.
     """
 
-    def __init__(self, compute: Callable[[str], Any], max_words: int = MAX_WORDS):
+    def __init__(self, compute: Callable[[str], Any], max_bytes: int = MAX_BYTES):
         super().__init__()
         self._compute = compute
-        self._max_words = max_words
+        self._max_bytes = max_bytes
+        self._bytes = 0
 
     def __missing__(self, word: str) -> Any:
         value = self._compute(word)
-        if len(self) >= self._max_words:
+        size = getsizeof(word) + getsizeof(value) + ENTRY_BYTES
+        if self._bytes + size > self._max_bytes:
             self.clear()
-        self[word] = value
+            self._bytes = 0
+        if size <= self._max_bytes:
+            self[word] = value
+            self._bytes += size
         return value
 
 

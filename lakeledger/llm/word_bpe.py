@@ -18,6 +18,11 @@ from lakeledger.llm.text_cache import WordCache
 
 #: ``str.split`` takes these for white space, the tokenizers' patterns do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = r"!-&(-/:-@\[-`{-~"
+#: Chunks of western letters and ASCII punctuation, but for the apostrophe, and their runs of either.
+SIMPLE_CHUNK = re.compile(f"[{LETTERS}{MARKS}]+")
+RUNS = re.compile(f"[{LETTERS}]+|[{MARKS}]+")
 
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> str:
@@ -35,17 +40,27 @@ class WordTokenizer:
         self._normalize = tokenizer.normalizer.normalize_str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._tokenize = tokenizer.model.tokenize
-        self._lower_case = self._normalize("aB") == "ab"
+        # Most new chunks are words with a comma or a capital. If the tokenizer splits those between letters and
+        # punctuation, it need not be asked each time.
+        self._splits_runs = self._pieces("Éa,b.-(ß") == self._pieces("éa") + [",", "b", ".-("] + self._pieces("ß")
+        letters = RUNS.findall("".join(map(chr, range(0xC0, 0x100))))
+        self._written = {ord(letter): "".join(self._pieces(letter)) for letter in "".join(letters).lower()}
         self._words = WordCache(self._word_ids)
         self._chunks = WordCache(self._chunk_ids)
 
+    def _pieces(self, chunk: str) -> list[str]:
+        return [word for word, _ in self._pre_tokenize(self._normalize(chunk))]
+
     def _word_ids(self, word: str) -> bytes:
         return array("I", [token.id for token in self._tokenize(word)]).tobytes()
 
     def _chunk_ids(self, chunk: str) -> bytes:
-        if self._lower_case and chunk.isascii() and chunk.isalpha():
-            return self._words[chunk.lower()]
-        return b"".join(self._words[word] for word, _ in self._pre_tokenize(self._normalize(chunk)))
+        if self._splits_runs and SIMPLE_CHUNK.fullmatch(chunk):
+            runs = RUNS.findall(chunk.lower())
+            if not chunk.isascii():
+                runs = [run.translate(self._written) for run in runs]
+            return b"".join(map(self._words.__getitem__, runs)) if len(runs) > 1 else self._words[runs[0]]
+        return b"".join(map(self._words.__getitem__, self._pieces(chunk)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null."""
