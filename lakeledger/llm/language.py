@@ -6,12 +6,14 @@ votes for the family; machines for each pair of languages, trained only on that
 languages that are easily confused are thereby told apart by what separates them, not by what separates them
 from the rest.
 
-Training runs on a bounded, seeded sample of the labelled texts (``sample_size`` texts, ``sample_characters``
-of each), since a linear machine over character n-grams gains nothing from more. Prediction reads whole texts.
+Training runs on a bounded, seeded sample of about ``sample_size`` labelled texts, since a linear machine over
+character n-grams gains nothing from more. Both training and prediction read whole texts: Spark's tasks turn the
+sampled ones into n-gram counts, and only those reach the driver.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: Families of languages by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -137,7 +140,7 @@ class LanguageModel:
     languages: dict[str, PairwiseClassifier]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        row = features(text or "")
+        row = features(text or "") if self.languages else None
         if row is None:
             return UNDETERMINED, 0.0
         family, sure = self.families.predict(row)
@@ -145,49 +148,48 @@ class LanguageModel:
         return language, sure * surer
 
 
-def fit_languages(
-    labelled: DataFrame, sample_size: int = 4000, sample_characters: int = 5000
-) -> LanguageModel:
+@F.arrow_udf(BinaryType())
+def _packed_features(texts: pa.Array) -> pa.Array:
+    """A text's n-gram counts as compressed half-precision numbers, a few kilobytes for a text of any length."""
+    found = (features(text.as_py()) for text in texts)
+    return pa.array([None if row is None else zlib.compress(row.astype(np.float16).tobytes(), 1) for row in found], pa.binary())
+
+
+def fit_languages(labelled: DataFrame, sample_size: int = 4000) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows that lack either, or any letter, are left out.
 
     Each language gives an equal share of the ``sample_size`` texts where it has that many. Which texts are
-    chosen depends on their content alone.
+    chosen depends on their content alone. If nothing is left to learn from, the model knows no language, and
+    every text is undetermined.
     """
-    known = labelled.filter("lang is not null and length(text) > 0").select(
-        "lang", F.substring("text", 1, sample_characters).alias("text"), F.xxhash64("text").alias("draw")
-    )
+    known = labelled.filter("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("draw"))
     counts = {row.lang: row.texts for row in known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel(PairwiseClassifier([], [], np.zeros((0, 0))), {})
     # A share of each language by a hash keeps what reaches the driver near the sample size at any scale.
     share = sample_size / len(counts)
     bound = F.create_map(
         *(F.lit(v) for lang, n in counts.items() for v in (lang, int(2**62 * min(1.0, share / n))))
     )
     drawn = known.filter(F.shiftrightunsigned("draw", 2) <= bound[F.col("lang")])
-    sample = drawn.groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()  # copies count once
+    once = drawn.groupBy("lang", "draw").agg(F.min("text").alias("text"))  # copies count once
+    sample = sorted(once.select("lang", "draw", _packed_features("text").alias("row")).filter("row is not null").collect())
     table = np.zeros((len(sample), FEATURES), np.float32)
-    labels = np.empty(len(sample), dtype=object)
-    lettered = np.zeros(len(sample), bool)
-    for at, row in enumerate(sorted(sample)):
-        labels[at] = row.lang
-        found = features(row.text)
-        if found is not None:
-            table[at], lettered[at] = found, True
-    if not lettered.any():
-        raise ValueError("no labelled text has a letter")
+    for at, row in enumerate(sample):
+        table[at] = np.frombuffer(zlib.decompress(row.row), np.float16)
+    labels = np.array([row.lang for row in sample], dtype=object)
     families = np.array([family_of(lang) for lang in labels], dtype=object)
     return LanguageModel(
-        PairwiseClassifier.fit(table, families, lettered),
-        {
-            name: PairwiseClassifier.fit(table, labels, lettered & (families == name))
-            for name in sorted(set(families[lettered]))
-        },
+        PairwiseClassifier.fit(table, families, np.ones(len(sample), bool)),
+        {name: PairwiseClassifier.fit(table, labels, families == name) for name in sorted(set(families))},
     )
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
-    """``struct<lang, score>`` for whole texts; ``und`` with score 0 for null and texts without a letter."""
+    """``struct<lang, score>`` for whole texts; ``und`` with score 0 for null and texts without a letter.
+
+    A model that learned nothing finds every text undetermined.
+    """
 
     def batch(texts: pa.Array) -> pa.Array:
         found = [model.predict(text.as_py()) for text in texts]
