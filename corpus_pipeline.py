@@ -17,21 +17,27 @@ from lakeledger.sources.tables import read_source
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's ``lang`` to the predicted language; those without a language go.
 
-    Documents that have none are null, empty, or hold no letter.
+    Documents that have none are null, empty, or hold no letter. If no document is labelled, there is no language to
+    predict: those with a letter stay as they are.
     """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang", language.predict_language(F.col("text"), model)["lang"])
     return found.filter(F.col("lang") != language.UNDETERMINED).select(*docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep the first document of each group of near duplicates.
 
-    Documents with a null ``doc_id`` have no place in that order and stay.
+    Documents are told apart by their row, not by ``doc_id``, so repeated and null ids neither save nor cost one.
     """
-    groups = simhash.near_duplicates(spark, docs)
-    later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    stored = f"{run_dir(spark, 'near-duplicates')}/numbered"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(stored)
+    numbered = spark.read.parquet(stored)
+    groups = simhash.near_duplicates(spark, numbered.select(F.col("__row").alias("doc_id"), "text"))
+    later = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(later, "__row", "left_anti").select(*docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
