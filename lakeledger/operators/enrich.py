@@ -154,6 +154,59 @@ def build_gold(txn: DataFrame, account: DataFrame, customer: DataFrame) -> DataF
     return with_year_month(select_gold(both))
 
 
+def _signed(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Each different row of two tables with how often it occurs in either: ``before`` and ``after``."""
+    counted = [
+        df.select(*columns, F.lit(int(df is old)).alias("before"), F.lit(int(df is new)).alias("after")) for df in (old, new)
+    ]
+    return counted[0].union(counted[1]).groupBy(*columns).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+
+def changed_accounts(accounts: tuple[DataFrame, DataFrame], customers: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``account_id`` of all accounts whose party rows differ between the old and the new tables."""
+    owners = _signed(*customers, ["u_id", *CUSTOMER_ROLE_COLUMNS])
+    moved = _signed(*accounts, ["account_id", "u_id"])
+    owned = moved.join(owners.filter("before != after").select("u_id").distinct(), "u_id", "left_semi")
+    return moved.filter("before != after").select("account_id").union(owned.select("account_id")).distinct()
+
+
+def gold_changes(
+    legs: tuple[DataFrame, DataFrame],
+    same_legs: DataFrame,
+    accounts: tuple[DataFrame, DataFrame],
+    customers: tuple[DataFrame, DataFrame],
+) -> DataFrame:
+    """How gold differs after silver changed: each gold row held more or less often, with ``copies`` more (or, negative, fewer).
+
+    Pairs hold the old and the new rows. ``same_legs`` are the legs of deliveries that didn't change; of them, only those
+    whose sender's or receiver's account or customer changed are joined again. Old gold and these changes add up to new
+    gold, repeated rows included.
+    """
+    touched = changed_accounts(accounts, customers).hint("rebalance")
+    stale = same_legs.select(*LEG_COLUMNS)
+    for role in ("sender", "receiver"):
+        marks = touched.select(F.col("account_id").alias(f"{role}_account_id"), F.lit(True).alias(f"{role}_moved"))
+        stale = stale.join(marks, f"{role}_account_id", "left")
+    stale = stale.filter("sender_moved or receiver_moved").select(*LEG_COLUMNS, F.lit(1).alias("before"), F.lit(1).alias("after"))
+    affected = _signed(*legs, list(LEG_COLUMNS)).select(*LEG_COLUMNS, "before", "after").union(stale)
+    sides = []
+    for side, (count, sign) in enumerate((("before", -1), ("after", 1))):
+        party = party_dimension(accounts[side], customers[side])
+        own = affected.filter(F.col(count) > 0).select(*LEG_COLUMNS, (F.col(count) * sign).alias("copies"))
+        both = attach_party(attach_party(own, party, "sender"), party, "receiver")
+        sides.append(with_year_month(both.select(*GOLD_COLUMNS, "copies")))
+    rows = sides[0].unionByName(sides[1])
+    columns = [name for name in rows.columns if name != "copies"]
+    return rows.groupBy(*columns).agg(F.sum("copies").alias("copies")).filter("copies != 0")
+
+
+def apply_changes(gold: DataFrame, changes: DataFrame) -> DataFrame:
+    """Gold rows with ``changes`` (see ``gold_changes``) applied."""
+    rows = gold.withColumn("copies", F.lit(1).cast("long")).unionByName(changes)
+    counted = rows.groupBy(*gold.columns).agg(F.sum("copies").alias("copies")).filter("copies > 0")
+    return counted.select(*gold.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(*gold.columns)
+
+
 STAGES = (
     "transactions",
     "accounts",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators.parse import parse_records
-from lakeledger.plans.gold import write_gold
-from lakeledger.plans.landing import ingest_landing
+from lakeledger.plans.gold import TRANSACTIONS_WITH_CUSTOMERS_SQL, write_gold
+from lakeledger.plans.landing import ingest_landing, parsed_lines_sql
 from lakeledger.plans.silver import TABLES, write_silver
 from lakeledger.schemas import RECORDS, bronze
 from lakeledger.session import run_dir
@@ -78,10 +78,7 @@ def bronze_to_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     return gold
 
 
-def _refresh_sql() -> str:
-    from lakeledger.plans.gold import TRANSACTIONS_WITH_CUSTOMERS_SQL
-    from lakeledger.plans.landing import parsed_lines_sql
-
+def _refreshed_bronze_sql() -> str:
     parts = []
     for table in TABLES:
         fields = tuple(f.name for f in RECORDS[table].fields)
@@ -94,8 +91,9 @@ def _refresh_sql() -> str:
   UNION ALL
   SELECT {cols}, year, month, regexp_extract(dest_key, '[^/]*$') AS delivery_file FROM ({landed}))"""
         )
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM ({TRANSACTIONS_WITH_CUSTOMERS_SQL})"
+    return ",\n".join(parts)
 
 
 # Reference SQL (DuckDB dialect): gold over bronze with the landed deliveries merged in.
-BRONZE_TO_GOLD_REFRESH_SQL = _refresh_sql()
+REFRESHED_BRONZE_SQL = _refreshed_bronze_sql()
+BRONZE_TO_GOLD_REFRESH_SQL = f"WITH {REFRESHED_BRONZE_SQL}\nSELECT * FROM ({TRANSACTIONS_WITH_CUSTOMERS_SQL})"
