@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from sys import getsizeof
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 #: Memory of one cache. Where texts have no blanks, a "word" may be a whole passage, so words aren't counted but weighed.
 MAX_BYTES = 150_000_000
-#: What an entry takes besides its word and value.
-ENTRY_BYTES = 100
+#: What an entry takes besides the characters of its word (up to four bytes each) and its value.
+ENTRY_BYTES = 160
 
 
 class WordCache(dict):
@@ -22,15 +20,15 @@ class WordCache(dict):
     the number and length of distinct words in the corpus.
     """
 
-    def __init__(self, compute: Callable[[str], Any], max_bytes: int = MAX_BYTES):
+    def __init__(self, compute: Callable[[str], bytes], max_bytes: int = MAX_BYTES):
         super().__init__()
         self._compute = compute
         self._max_bytes = max_bytes
         self._bytes = 0
 
-    def __missing__(self, word: str) -> Any:
+    def __missing__(self, word: str) -> bytes:
         value = self._compute(word)
-        size = getsizeof(word) + getsizeof(value) + ENTRY_BYTES
+        size = 4 * len(word) + len(value) + ENTRY_BYTES
         if self._bytes + size > self._max_bytes:
             self.clear()
             self._bytes = 0

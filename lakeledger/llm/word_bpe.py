@@ -55,12 +55,14 @@ class WordTokenizer:
         return array("I", [token.id for token in self._tokenize(word)]).tobytes()
 
     def _chunk_ids(self, chunk: str) -> bytes:
-        if self._splits_runs and SIMPLE_CHUNK.fullmatch(chunk):
-            runs = RUNS.findall(chunk.lower())
-            if not chunk.isascii():
-                runs = [run.translate(self._written) for run in runs]
-            return b"".join(map(self._words.__getitem__, runs)) if len(runs) > 1 else self._words[runs[0]]
-        return b"".join(map(self._words.__getitem__, self._pieces(chunk)))
+        if not (self._splits_runs and SIMPLE_CHUNK.fullmatch(chunk)):
+            return b"".join(map(self._words.__getitem__, self._pieces(chunk)))
+        lower = chunk.lower()
+        if not chunk.isascii():
+            return b"".join([self._words[run.translate(self._written)] for run in RUNS.findall(lower)])
+        runs = [lower] if chunk.isalpha() else RUNS.findall(lower)
+        # ASCII runs are written as they are, so they serve as chunks, too.
+        return self._word_ids(chunk) if runs[0] == chunk else b"".join(map(self._chunks.__getitem__, runs))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null."""
