@@ -24,6 +24,7 @@ from lakeledger.llm import (
     secret_scan,
     sharding,
     simhash,
+    text_cache,
     token_file,
     vectors,
     word_bpe,
@@ -41,24 +42,32 @@ def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
 
 
 def _word_encoder(
-    spark: SparkSession, tokenizer_dir: str | None, end_id: int
+    spark: SparkSession, tokenizer_dir: str | None, end_id: int, cache_bytes: int = text_cache.MAX_BYTES
 ) -> Callable[[], Callable[[str | None], bytes]]:
     """What a task calls for a function from a text to its ids, ``end_id`` last."""
     tokenizer = word_bpe.read_tokenizer_file(spark, _tokenizer_path(tokenizer_dir, WORD_BPE_FILE))
     end = end_id.to_bytes(4, "little")
 
     def make_encoder() -> Callable[[str | None], bytes]:
-        encode = word_bpe.word_tokenizer(tokenizer).encode
+        encode = word_bpe.word_tokenizer(tokenizer, cache_bytes).encode
         return lambda text: encode(text) + end
 
     return make_encoder
 
 
 def pack_documents(
-    spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 1, length: int = 2048
+    spark: SparkSession,
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    end_id: int = 1,
+    length: int = 2048,
+    cache_bytes: int = text_cache.MAX_BYTES,
 ) -> DataFrame:
-    """Pack the token ids of ``docs``, each document's followed by ``end_id``, into training sequences."""
-    return packing.pack(spark, docs, _word_encoder(spark, tokenizer_dir, end_id), length)
+    """Pack the token ids of ``docs``, each document's followed by ``end_id``, into training sequences.
+
+    ``cache_bytes`` bounds what a worker remembers of words it has encoded: less memory costs more time.
+    """
+    return packing.pack(spark, docs, _word_encoder(spark, tokenizer_dir, end_id, cache_bytes), length)
 
 
 def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

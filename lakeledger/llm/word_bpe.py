@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lakeledger.llm.text_cache import WordCache
+from lakeledger.llm.text_cache import MAX_BYTES, WordCache
 
 #: ``str.split`` takes these for white space, the tokenizers' patterns do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -33,7 +33,7 @@ def read_tokenizer_file(spark: SparkSession, path: str) -> str:
 class WordTokenizer:
     """Encodes texts to packed little-endian 32-bit ids, without special tokens."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, cache_bytes: int = MAX_BYTES):
         tokenizer = Tokenizer.from_str(tokenizer_file)
         if tokenizer.normalizer is None or tokenizer.normalizer.normalize_str("a \t \nb") != "a b":
             raise ValueError("the tokenizer keeps white space apart; its texts can't be encoded in chunks")
@@ -45,8 +45,8 @@ class WordTokenizer:
         self._splits_runs = self._pieces("Éa,b.-(ß") == self._pieces("éa") + [",", "b", ".-("] + self._pieces("ß")
         letters = RUNS.findall("".join(map(chr, range(0xC0, 0x100))))
         self._written = {ord(letter): "".join(self._pieces(letter)) for letter in "".join(letters).lower()}
-        self._words = WordCache(self._word_ids)
-        self._chunks = WordCache(self._chunk_ids)
+        self._words = WordCache(self._word_ids, cache_bytes)
+        self._chunks = WordCache(self._chunk_ids, cache_bytes)
 
     def _pieces(self, chunk: str) -> list[str]:
         return [word for word, _ in self._pre_tokenize(self._normalize(chunk))]
@@ -73,6 +73,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+def word_tokenizer(tokenizer_file: str, cache_bytes: int = MAX_BYTES) -> WordTokenizer:
     """The worker's tokenizer for this file content, with what it has cached."""
-    return WordTokenizer(tokenizer_file)
+    return WordTokenizer(tokenizer_file, cache_bytes)
