@@ -13,6 +13,8 @@ from lakeledger.llm import jobs, language, secret_scan, simhash
 from lakeledger.session import run_dir
 from lakeledger.sources.tables import read_source
 
+PACKING_CACHE_BYTES = 50_000_000
+
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's ``lang`` to the predicted language; those without a language go.
@@ -51,8 +53,11 @@ def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences: one row for each piece, with its token ids."""
-    return jobs.pack_documents(spark, docs)
+    """Pack all documents into training sequences: one row for each piece, with its token ids.
+
+    Executors still hold what earlier stages left, so the tokenizer remembers fewer words than in a job of its own.
+    """
+    return jobs.pack_documents(spark, docs, cache_bytes=PACKING_CACHE_BYTES)
 
 
 STAGES = [
