@@ -5,15 +5,14 @@ account with its account id, and the matched account's ``u_id`` is then
 left-joined to every silver customer. Repeated dimension keys multiply the leg
 (nothing is de-duplicated); an unknown account or customer gives nulls.
 
-Plan: the stepwise operators (``attach_account``, ``attach_customer``) follow
-that definition literally, one join per step. ``build_gold`` computes the same
-rows with fewer passes over the large leg table: it first joins accounts to
-customers once (a dimension-sized join) into a *party* table keyed by
-account id, then joins the legs to it twice, once per role. Left joins
-re-associate this way because the customer join only reads account columns,
-so the rows and their multiplicities are identical, while the legs are
-shuffled two times instead of four. No join is forced to broadcast: adaptive
-execution broadcasts the party table only when its measured size is under the
+Plan: the legs are by far the largest table, so customers are joined to the
+accounts first (a dimension-sized join), and the legs to the result, once per
+role. Left joins re-associate this way because the customer join only reads
+account columns, so the rows and their multiplicities are identical, while the
+legs are shuffled two times instead of four. ``enrich_stepwise`` gives the rows
+after each of the four steps; ``build_gold`` only those of gold, from one
+*party* table that both roles read. No join is forced to broadcast: adaptive
+execution broadcasts the accounts only when their measured size is under the
 threshold and otherwise splits skewed leg partitions (a hot sending account)
 across tasks.
 """
@@ -65,33 +64,47 @@ def customer_as_role(customer: DataFrame, role: str) -> DataFrame:
     return as_role(customer, role, CUSTOMER_ROLE_COLUMNS, key=("u_id", f"{role}_u_id"))
 
 
+def _attach(legs: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    return legs.join(dim, on=key, how="left").select(*legs.columns, *[c for c in dim.columns if c != key])
+
+
+def account_as_role(account: DataFrame, role: str) -> DataFrame:
+    """Silver accounts under one role's names: ``<role>_account_id`` and the three account columns."""
+    return as_role(account, role, ACCOUNT_ROLE_COLUMNS, key=("account_id", f"{role}_account_id"))
+
+
 def attach_account(legs: DataFrame, account: DataFrame, role: str) -> DataFrame:
     """Left-join each leg to every account whose account_id equals ``<role>_account_id``.
 
     Adds ``<role>_u_id``, ``<role>_account_status`` and ``<role>_account_created_date``;
     the account's own key is not repeated.
     """
-    key = f"{role}_account_id"
-    dim = as_role(account, role, ACCOUNT_ROLE_COLUMNS, key=("account_id", key))
-    return legs.join(dim, on=key, how="left").select(*legs.columns, *dim.columns[1:])
+    return _attach(legs, account_as_role(account, role), f"{role}_account_id")
 
 
-def attach_customer(legs: DataFrame, customer: DataFrame, role: str) -> DataFrame:
-    """Left-join each row to every customer whose u_id equals ``<role>_u_id``.
+def attach_customer(rows: DataFrame, customer: DataFrame, role: str) -> DataFrame:
+    """Left-join each row, a leg or an account, to every customer whose u_id equals ``<role>_u_id``.
 
     Adds ``<role>_first_name``, ``_middle_name``, ``_last_name``, ``_email`` and ``_phone``.
     """
-    key = f"{role}_u_id"
-    dim = customer_as_role(customer, role)
-    return legs.join(dim, on=key, how="left").select(*legs.columns, *dim.columns[1:])
+    return _attach(rows, customer_as_role(customer, role), f"{role}_u_id")
+
+
+def attach_owned_account(legs: DataFrame, account: DataFrame, customer: DataFrame, role: str) -> DataFrame:
+    """The rows of ``attach_account`` followed by ``attach_customer``, with a single join of the legs.
+
+    The customers are attached to the accounts first, so the legs, by far the largest table, are shuffled once.
+    """
+    owned = attach_customer(account_as_role(account, role), customer, role)
+    return _attach(legs, owned, f"{role}_account_id")
 
 
 def enrich_stepwise(txn: DataFrame, account: DataFrame, customer: DataFrame) -> list[DataFrame]:
     """The four join stages in order: sender account, sender customer, receiver account, receiver customer."""
     s1 = attach_account(txn, account, "sender")
-    s2 = attach_customer(s1, customer, "sender")
+    s2 = attach_owned_account(txn, account, customer, "sender")
     s3 = attach_account(s2, account, "receiver")
-    s4 = attach_customer(s3, customer, "receiver")
+    s4 = attach_owned_account(s2, account, customer, "receiver")
     return [s1, s2, s3, s4]
 
 

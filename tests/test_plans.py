@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lakeledger.plans import audit, gold, landing, merge, reports, silver
@@ -52,3 +54,22 @@ def test_gold_scans_are_pruned_and_filtered(spark, tiny_dir):
 def test_top_senders_combines_before_the_shuffle(spark, tiny_dir):
     plan = physical_plan(reports.top_sender_accounts(spark, tiny_dir))
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan
+
+
+def leg_shuffles(df) -> int:
+    """How often a plan shuffles the legs: by a column that only they have."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*transaction_id#", text))
+
+
+@pytest.mark.parametrize(
+    "job, shuffles",
+    [("join_sender_customer", 1), ("join_receiver_customer", 2)],
+)
+def test_joins_shuffle_the_legs_once_for_each_role(spark, tiny_dir, job, shuffles):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert leg_shuffles(getattr(gold, job)(spark, tiny_dir)) == shuffles
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
