@@ -64,7 +64,7 @@ def leg_shuffles(df) -> int:
 
 @pytest.mark.parametrize(
     "job, shuffles",
-    [("join_sender_customer", 1), ("join_receiver_customer", 2), ("gold_column_projection", 2)],
+    [("join_sender_customer", 1), ("join_receiver_account", 2), ("join_receiver_customer", 2), ("gold_column_projection", 2)],
 )
 def test_joins_shuffle_the_legs_once_for_each_role(spark, tiny_dir, job, shuffles):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
