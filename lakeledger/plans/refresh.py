@@ -66,7 +66,7 @@ def refresh(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataF
         merged = merge_bronze(existing, landed_bronze_rows(landed, table), files)
         write_partitioned(merged, f"{work}/bronze/{table}")
         stored = read_partitioned(spark, f"{work}/bronze/{table}", layout)
-        silver[table] = write_silver(spark, stored, table, f"{work}/silver/{table}")
+        silver[table] = write_silver(spark, stored, table, f"{work}/silver/{table}", clustered=True)
     outcomes = {r.outcome: r["count"] for r in report.groupBy("outcome").count().collect()}
     log.info("landing outcomes: %s", outcomes)
     return write_gold(spark, silver["transaction"], silver["account"], silver["customer"], f"{work}/gold")

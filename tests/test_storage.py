@@ -9,6 +9,7 @@ import pytest
 
 from lakeledger.plans import storage
 from lakeledger.plans.silver import silver_frame
+from lakeledger.sources.parquet import write_partitioned
 from tests.oracle import assert_matches_sql, rows_of
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -45,3 +46,16 @@ def test_partitioned_write_overwrites_and_appends(spark, small_dir, scratch_dir)
     doubled = rows_of(storage.write_silver_legs(spark, legs, path, mode="append"))
     assert doubled == once + once
     assert glob.glob(f"{path}/year=*/month=*/*.parquet")
+
+
+def test_clustered_rows_are_written_where_they_are_read(spark, scratch_dir):
+    rows = spark.range(30).selectExpr("id", "'2025' AS year", "'1' AS month")
+    rows.repartition(3).write.partitionBy("year", "month").parquet(f"{scratch_dir}/bronze")
+    stored = spark.read.schema(rows.schema).parquet(f"{scratch_dir}/bronze")
+    files = {}
+    for clustered in (False, True):
+        write_partitioned(stored, f"{scratch_dir}/{clustered}", clustered=clustered)
+        written = spark.read.parquet(f"{scratch_dir}/{clustered}")
+        assert sorted(row.id for row in written.select("id").collect()) == list(range(30))
+        files[clustered] = len(written.inputFiles())
+    assert files == {False: 1, True: 3}  # a shuffle gathers the month's rows in one file
