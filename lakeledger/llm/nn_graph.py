@@ -134,8 +134,10 @@ def build_graph(nodes: DataFrame, folder: str) -> DataFrame:
             edges.select(F.col("v").alias("centre"), F.col("u").alias("id"), "new")
         )
         members = members.groupBy("centre", "id").agg(F.max("new").alias("new"))
-        # A vector that very many have as neighbour holds several meetings.
-        split = members.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / MEETING).alias("tables")).hint("rebalance")
+        # A vector that very many have as neighbour holds several meetings; one without new neighbours holds none, as
+        # all of them have met.
+        tables = F.ceil(F.count(F.lit(1)) / MEETING).alias("tables")
+        split = members.groupBy("centre").agg(tables, F.max("new").alias("any_new")).filter("any_new").hint("rebalance")
         seated = members.join(split, "centre").select(
             F.xxhash64("centre", F.pmod(F.xxhash64("id"), F.col("tables"))).alias("place"), "id", "new"
         )

@@ -151,3 +151,24 @@ def test_graph_settles_from_small_groups(spark, scratch_dir, monkeypatch):
     assert len(edges) == 8 * len(points) and recall >= 0.9
     last = max(Path(scratch_dir).glob("round-*"), key=lambda path: int(path.name.split("-")[1]))
     assert spark.read.parquet(str(last)).filter("new").count() <= 0.002 * len(edges)
+
+
+def test_only_meetings_with_new_neighbours_are_held(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(nn_graph, "GROUP", 300)
+    hold = nn_graph._meetings
+
+    def watched(batches):
+        rows = list(batches)
+        news = {}
+        for batch in rows:
+            for place, new in zip(batch["place"], batch["new"]):
+                news[place] = news.get(place, False) or new
+        assert all(news.values()), "all members of a meeting have met before"
+        yield from hold(iter(rows))
+
+    monkeypatch.setattr(nn_graph, "_meetings", watched)
+    codes, scales = nn_graph._packed(np.random.default_rng(8).uniform(size=(1200, 3)))
+    rows = [(i, bytearray(code), float(scale)) for i, (code, scale) in enumerate(zip(codes, scales))]
+    spark.createDataFrame(rows, "id long, code binary, scale float").write.parquet(f"{scratch_dir}/nodes")
+    edges = nn_graph.build_graph(spark.read.parquet(f"{scratch_dir}/nodes"), scratch_dir)
+    assert edges.count() == 1200 * nn_graph.NEIGHBOURS
